@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def dense_key(df: DataFrame, order_cols: list[str], key_name: str) -> DataFrame:
-    """Add ``key_name`` = 1..n following ``order_cols`` (which must be unique).
+def dense_key(df: DataFrame, order_cols: list[str | Column], key_name: str) -> DataFrame:
+    """Add ``key_name`` = 1..n following ``order_cols`` (a total order: ties must not occur).
 
     A global sort range-partitions the rows; each row gets a
     partition-local index, per-partition row counts (one row per partition,
@@ -17,6 +19,7 @@ def dense_key(df: DataFrame, order_cols: list[str], key_name: str) -> DataFrame:
     offset.  The sorted, numbered rows are checkpointed to the shared
     checkpoint folder first so counts and rows come from one materialisation.
     """
+    checkpoint_dir(df.sparkSession)
     numbered = df.orderBy(*order_cols).withColumn("_dk_mid", F.monotonically_increasing_id())
     numbered = numbered.checkpoint(eager=True)
     with_part = numbered.withColumn("_dk_part", F.shiftright("_dk_mid", _LOCAL_BITS))
