@@ -174,3 +174,33 @@ SELECT c.customer_id,
        coalesce(n.n, 0) AS structuring_alerts
 FROM account_holder c LEFT JOIN n USING (customer_id)
 """
+
+_ALERT_UNION = f"""
+SELECT alert_type, severity, trigger_txn_id, transaction_id, customer_id, account_no, amount, alert_ts
+FROM ({LARGE_TRANSACTION_ALERTS_SQL})
+UNION ALL SELECT alert_type, severity, trigger_txn_id, transaction_id, customer_id, account_no, NULL, alert_ts
+FROM ({STRUCTURING_ALERTS_SQL})
+UNION ALL SELECT alert_type, severity, trigger_txn_id, transaction_id, customer_id, NULL, amount, alert_ts
+FROM ({VELOCITY_ALERTS_SQL})
+UNION ALL SELECT alert_type, severity, trigger_txn_id, transaction_id, customer_id, account_no, NULL, alert_ts
+FROM ({RAPID_MOVEMENT_ALERTS_SQL})
+UNION ALL SELECT alert_type, severity, trigger_txn_id, transaction_id, customer_id, account_no, amount, alert_ts
+FROM ({DORMANT_ALERTS_SQL})
+UNION ALL SELECT alert_type, severity, trigger_txn_id, transaction_id, customer_id, account_no, NULL, alert_ts
+FROM ({BLACKLIST_ALERTS_SQL})
+"""
+
+ALERT_SCORING_SQL = f"""
+SELECT sha256(alert_type || ':' || CAST(trigger_txn_id AS VARCHAR)) AS alert_id, *
+FROM ({_ALERT_UNION})
+"""
+
+ALERTS_OF_TRANSFER_SQL = f"""
+SELECT * FROM (
+  SELECT transaction_id, alert_type, severity,
+         CAST(row_number() OVER (PARTITION BY transaction_id ORDER BY
+              CASE alert_type WHEN 'BLACKLIST_MATCH' THEN 1 WHEN 'DORMANT_ACTIVATED' THEN 2
+                              WHEN 'RAPID_MOVEMENT' THEN 3 WHEN 'VELOCITY_SPIKE' THEN 4
+                              WHEN 'STRUCTURING' THEN 5 ELSE 6 END) AS INTEGER) AS rank
+  FROM ({_ALERT_UNION}) WHERE transaction_id IS NOT NULL) WHERE rank <= 5
+"""
