@@ -13,6 +13,7 @@ from ..functions.columns import MICROS_PER_HOUR, event_micros, is_live, name_key
 from ..operators.joins import asof_latest, band_join
 from ..operators.keys import dense_key
 from ..operators.windows import trailing_window
+from ..session import checkpoint_dir
 from ..sources.tables import Bank
 
 ROUND_TRIP_HOURS = 48
@@ -144,6 +145,52 @@ def watchlist_account_name_matches(txns: DataFrame, accounts: DataFrame, custome
         F.col("from_account_no").alias("account_no"))
 
 
+def fund_chains(txns: DataFrame, min_edges: int = MIN_CHAIN_EDGES, max_edges: int = MAX_CHAIN_EDGES) -> DataFrame:
+    """Maximal chains of 3-5 transfers where money arriving at an account leaves again within two hours.
+
+    A hop e -> f needs f to leave e's receiver strictly after e, at most two
+    hours later, with at least 80% of e's amount.  Hop pairs come from a
+    time-bucketed band join; chains grow one hop per step (each step is
+    checkpointed to cut lineage) and never revisit an account.  A chain is
+    kept when no chain one edge longer has it as prefix or suffix; a chain
+    of the maximum length is always kept.
+    """
+    edges = txns.filter((F.col("transaction_status") == "COMPLETED") & F.col("from_account_no").isNotNull()
+                        & F.col("to_account_no").isNotNull()
+                        & (F.col("from_account_no") != F.col("to_account_no"))).select(
+        F.col("transaction_id").alias("id"), F.col("from_account_no").alias("src"),
+        F.col("to_account_no").alias("dst"), "amount", event_micros("transaction_timestamp").alias("ts_us"))
+    hops = band_join(edges, edges, [("dst", "src")], "ts_us", "ts_us", 0, HOP_HOURS * MICROS_PER_HOUR,
+                     lower_inclusive=False).filter(F.col("r.amount") >= F.col("l.amount") * F.lit(HOP_MIN_SHARE)) \
+        .select(F.col("l.id").alias("e"), F.col("r.id").alias("f"), F.col("l.src").alias("e_src"),
+                F.col("l.dst").alias("mid"), F.col("r.dst").alias("f_dst"))
+    checkpoint_dir(txns.sparkSession)
+    hops = hops.checkpoint(eager=True)
+    chains = {2: hops.filter(F.col("e_src") != F.col("f_dst")).select(
+        F.array("e", "f").alias("edges"), F.array("e_src", "mid", "f_dst").alias("accts"), F.col("f").alias("last"))}
+    for k in range(3, max_edges + 1):
+        grown = chains[k - 1].join(hops, F.col("last") == F.col("e")).filter(
+            ~F.array_contains(F.col("accts"), F.col("f_dst"))).select(
+            F.concat("edges", F.array("f")).alias("edges"), F.concat("accts", F.array("f_dst")).alias("accts"),
+            F.col("f").alias("last"))
+        chains[k] = grown.checkpoint(eager=True)
+    kept = []
+    for k in range(min_edges, max_edges + 1):
+        c = chains[k]
+        if k < max_edges:
+            longer = chains[k + 1]
+            prefixes = longer.select(F.slice("edges", 1, k).alias("edges")).dropDuplicates()
+            suffixes = longer.select(F.slice("edges", 2, k).alias("edges")).dropDuplicates()
+            c = c.join(prefixes, "edges", "left_anti").join(suffixes, "edges", "left_anti")
+        kept.append(c.select(
+            F.col("edges")[0].alias("start_txn_id"), F.col("edges").alias("chain"), F.lit(k).alias("hops"),
+            F.col("accts")[0].alias("first_account"), F.col("accts")[k].alias("last_account")))
+    out = kept[0]
+    for part in kept[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 # --------------------------------------------------------------------------------------
 # Jobs
 
@@ -177,3 +224,7 @@ def run_customer_profile_asof(spark, base_dir: str) -> DataFrame:
 def run_watchlist_account_name_match(spark, base_dir: str) -> DataFrame:
     b = Bank(spark, base_dir)
     return watchlist_account_name_matches(b.transactions, b.bank_account, b.account_holder, b.watchlist)
+
+
+def run_multi_hop_fund_trace(spark, base_dir: str) -> DataFrame:
+    return fund_chains(Bank(spark, base_dir).transactions)
