@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -77,3 +79,17 @@ def week_of_year_monday(d: Column | str) -> Column:
 def thousands(c: Column) -> Column:
     """Whole-number text with thousands separators, halves rounded away from zero."""
     return F.format_number(F.round(c, 0), 0)
+
+
+def utc_instant(value: dt.date | dt.datetime) -> Column:
+    """Timestamp literal for a date (its midnight) or a naive datetime, read as UTC.
+
+    Built from an aware datetime so the instant does not depend on the
+    Python process's local time zone; compares directly with timestamp
+    columns, so Parquet filters still push down.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value)

@@ -308,11 +308,19 @@ def rapid_movement_any_leg_alerts(touches: DataFrame, customers: DataFrame,
     )
 
 
-def dormant_alerts(touches: DataFrame, bucket_days: int = 7) -> DataFrame:
-    """Scored transfers of 1 lakh+ from accounts whose previous completed activity is 90+ days old."""
+def dormant_alerts(touches: DataFrame, bucket_days: int = 7, carried: DataFrame | None = None) -> DataFrame:
+    """Scored transfers of 1 lakh+ from accounts whose previous completed activity is 90+ days old.
+
+    ``carried`` (account_no, carried_ts_us) optionally supplies, per account,
+    the latest completed activity before the rows given, for callers that
+    judge the feed slice by slice.
+    """
     completed = F.col("effective_status") == "COMPLETED"
     with_prior = latest_prior(touches, ["account_no"], "ts_us", completed,
                               bucket_us=bucket_days * MICROS_PER_DAY)
+    if carried is not None:
+        with_prior = with_prior.join(carried, "account_no", "left").withColumn(
+            "prior_ts_us", F.greatest("prior_ts_us", "carried_ts_us")).drop("carried_ts_us")
     others_now = F.col("peer_flagged") - F.when(completed, 1).otherwise(0)
     last_us = F.when(others_now > 0, F.col("ts_us")).otherwise(F.col("prior_ts_us"))
     judged = (

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import round_half_up
+from ..functions.columns import round_half_up, utc_instant
 from ..operators.tables import upsert
 from ..session import workspace_dir
 from ..sources.tables import Bank
@@ -21,10 +21,8 @@ PROFILE_WINDOW_DAYS = 60
 
 
 def _day_range(day: dt.date, days: int = 1) -> Column:
-    start = dt.datetime.combine(day, dt.time())
-    end = start + dt.timedelta(days=days)
     ts = F.col("transaction_timestamp")
-    return (ts >= F.lit(start)) & (ts < F.lit(end))
+    return (ts >= utc_instant(day)) & (ts < utc_instant(day + dt.timedelta(days=days)))
 
 
 def _as_date(value) -> dt.date:
@@ -92,7 +90,7 @@ def behavior_profiles(customers: DataFrame, accounts: DataFrame, txns: DataFrame
     start = as_of - dt.timedelta(days=PROFILE_WINDOW_DAYS)
     sent = (
         txns.filter((F.col("transaction_status") == "COMPLETED")
-                    & (F.col("transaction_timestamp") >= F.lit(dt.datetime.combine(start, dt.time()))))
+                    & (F.col("transaction_timestamp") >= utc_instant(start)))
         .join(accounts.select(F.col("account_no").alias("from_account_no"), "customer_id"), "from_account_no")
     )
     per_customer = sent.groupBy("customer_id").agg(
@@ -146,7 +144,7 @@ def merge_profiles(spark, fresh: DataFrame, table: str, stored: DataFrame, run_t
     rows = merged.select(
         F.coalesce(F.col("old_profile_id"), F.xxhash64("customer_id", "window_start")).alias("profile_id"),
         "customer_id", "window_start", *PROFILE_VALUE_COLUMNS,
-        F.when(same, F.col("old_updated_at")).otherwise(F.lit(run_ts).cast("timestamp")).alias("updated_at"),
+        F.when(same, F.col("old_updated_at")).otherwise(utc_instant(run_ts)).alias("updated_at"),
     )
     return _upsert(spark, rows, table, ["customer_id", "window_start"], partition_by=["window_start"])
 
