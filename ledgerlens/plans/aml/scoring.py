@@ -21,16 +21,17 @@ from pyspark.sql import functions as F
 from ...operators.tables import overwrite_table, upsert
 from ...session import checkpoint_dir, workspace_dir
 from ...sources.tables import Bank
-from .rules import ALERT_COLUMNS, AmlRun
+from .rules import ALERT_COLUMNS, AmlRun, customer_risk_updates
 
 
 def score_and_write(run: AmlRun, out_dir: str) -> DataFrame:
     spark = run.screened.sparkSession
     alerts = run.alerts().withColumn("alert_month", F.date_format("alert_ts", "yyyy-MM"))
-    upsert(spark, alerts, out_dir + "/alerts", ["alert_id"], partition_by=["alert_month"])
+    merged = upsert(spark, alerts, out_dir + "/alerts", ["alert_id"], partition_by=["alert_month"])
+    structuring = merged.filter(F.col("alert_type") == "STRUCTURING")
     overwrite_table(run.effective_status(), out_dir + "/effective_status")
     overwrite_table(run.suspensions(), out_dir + "/account_status")
-    overwrite_table(run.risk_updates(), out_dir + "/customer_risk")
+    overwrite_table(customer_risk_updates(structuring, run.customers), out_dir + "/customer_risk")
     return spark.read.parquet(out_dir + "/alerts").select(*ALERT_COLUMNS)
 
 
