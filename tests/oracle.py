@@ -26,9 +26,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 4)
+        return v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 4)
+        return float(v)
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
             return None
@@ -50,11 +50,27 @@ def _norm(v):
     return v
 
 
+def _sort_key(r):
+    return tuple((x is None, str(type(x)), round(x, 2) if isinstance(x, float) else (x if x is not None else 0))
+                 for x in r)
+
+
 def _rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
     out = []
     for rec in df[cols].astype(object).itertuples(index=False, name=None):
         out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
+def same_rows(got: list[tuple], want: list[tuple]) -> bool:
+    return len(got) == len(want) and all(
+        len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w)) for g, w in zip(got, want))
 
 
 def spark_rows(sdf, cols=None):
@@ -72,7 +88,7 @@ def assert_matches_sql(sdf, sql: str, base_dir: str, cols: list[str] | None = No
         f"columns differ: spark {cols} sql {list(expected.columns)}")
     got = spark_rows(sdf, cols)
     want = _rows(expected, cols)
-    if got != want:
+    if not same_rows(got, want):
         gs, ws = set(got), set(want)
         only_got = [r for r in got if r not in ws][:max_report]
         only_want = [r for r in want if r not in gs][:max_report]
