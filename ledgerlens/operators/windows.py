@@ -1,58 +1,150 @@
-"""Time-range windows that stay bounded when one key holds a large share of rows.
+"""Time-range windows that stay linear and bounded when one key holds a large share of rows.
 
 A plain ``Window.partitionBy(account)`` sends every row of an account to one
 task.  The feed's payroll account alone sends about a tenth of all rows, so
 at scale that task would hold a tenth of the table.  The operators here cut
-each key's timeline into fixed buckets and partition by ``(key, bucket)``:
+each key's timeline into fixed buckets and partition by ``(key, bucket)``;
+each bucket also receives the tail of the previous bucket (rows within one
+frame of the bucket start) as context, so a frame ``[t - frame, t]`` is
+complete inside the bucket's partition.
 
-* ``trailing_window`` gives each bucket a copy of the tail of the previous
-  bucket (only rows within one frame of the bucket start), so a frame
-  ``[t - frame, t]`` is complete inside the bucket's partition.
+Spark evaluates a sliding range frame by re-aggregating the whole frame for
+every row, which is quadratic in the rows per frame on a hot key.  So:
+
+* ``trailing_sums`` computes counts and sums as the difference of two
+  cumulative frames (``unbounded .. t`` minus ``unbounded .. t - frame - 1µs``),
+  both evaluated incrementally: linear, all in the JVM;
+* ``trailing_max`` (max is not invertible) runs pandas' linear time-window
+  rolling maximum over the sorted rows of each bucket in ``mapInPandas``,
+  carrying only one frame of context between Arrow batches;
 * ``latest_prior`` finds the latest earlier flagged timestamp per row from a
   within-bucket running maximum plus a prefix maximum over a per-bucket
   summary, which has one row per (key, bucket) and so stays small.
 
-Both are exact; neither needs the whole history of a key in one task.
+All three are exact; none needs the whole history of a key in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField, StructType
+
+
+def _bucketed(df: DataFrame, ts_us: str, frame_us: int, bucket_us: int) -> DataFrame:
+    """Each row in its own bucket, plus a context copy in the next bucket when within one frame of it."""
+    if bucket_us < frame_us:
+        raise ValueError("bucket must be at least as long as the frame")
+    home = F.expr(f"(`{ts_us}` - pmod(`{ts_us}`, {bucket_us})) div {bucket_us}")
+    reaches_next = F.col(ts_us) >= (F.col("_wb_home") + 1) * F.lit(bucket_us) - F.lit(frame_us)
+    return df.withColumn("_wb_home", home).withColumn(
+        "_wb", F.explode(F.when(reaches_next, F.array(F.col("_wb_home"), F.col("_wb_home") + 1))
+                         .otherwise(F.array(F.col("_wb_home")))))
 
 
-def trailing_window(
+def trailing_sums(
     df: DataFrame,
     keys: list[str],
     ts_us: str,
     frame_us: int,
-    aggs: Callable[[WindowSpec], dict[str, Column]],
+    measures: dict[str, Column],
     bucket_us: int | None = None,
 ) -> DataFrame:
-    """Add aggregates over rows of the same key with ``ts_us`` in ``[t - frame_us, t]``.
+    """Add, per row, the sum of each measure over rows of the same key with ``ts_us`` in ``[t - frame, t]``.
 
-    Rows with the same timestamp are all in each other's frame.  ``aggs``
-    receives the window spec and returns ``{output column: expression}``.
-    ``bucket_us`` (default four frames) must be at least ``frame_us``; larger
-    buckets copy fewer rows, smaller buckets bound the partition size tighter.
+    Rows with equal timestamps are all in each other's frame.  Measures are
+    additive expressions: use ``when(cond, 1).otherwise(0)`` for counts and
+    ``when(cond, amount)`` for conditional sums (empty frames give 0).
+    ``bucket_us`` defaults to four frames.
     """
     bucket_us = bucket_us or 4 * frame_us
-    if bucket_us < frame_us:
-        raise ValueError("bucket must be at least as long as the frame")
-    home = F.floor(F.col(ts_us) / F.lit(bucket_us))
-    reaches_next = F.col(ts_us) >= (home + 1) * F.lit(bucket_us) - F.lit(frame_us)
-    staged = df.withColumn("_wb_home", home).withColumn(
-        "_wb", F.explode(F.when(reaches_next, F.array(home, home + 1)).otherwise(F.array(home)))
-    )
-    w = Window.partitionBy(*keys, "_wb").orderBy(F.col(ts_us)).rangeBetween(-frame_us, 0)
-    exprs = aggs(w)
-    return (
-        staged.select("*", *[e.alias(name) for name, e in exprs.items()])
-        .filter(F.col("_wb") == F.col("_wb_home"))
-        .drop("_wb", "_wb_home")
-    )
+    staged = _bucketed(df, ts_us, frame_us, bucket_us)
+    order = Window.partitionBy(*keys, "_wb").orderBy(F.col(ts_us))
+    upto = order.rangeBetween(Window.unboundedPreceding, 0)
+    before = order.rangeBetween(Window.unboundedPreceding, -(frame_us + 1))
+    cols = [
+        (F.coalesce(F.sum(m).over(upto), F.lit(0)) - F.coalesce(F.sum(m).over(before), F.lit(0))).alias(name)
+        for name, m in measures.items()
+    ]
+    return (staged.select("*", *cols).filter(F.col("_wb") == F.col("_wb_home")).drop("_wb", "_wb_home"))
+
+
+def trailing_max(
+    df: DataFrame,
+    keys: list[str],
+    ts_us: str,
+    frame_us: int,
+    value: Column,
+    name: str,
+    bucket_us: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the maximum of ``value`` (a decimal, null ignored) over ``[t - frame, t]`` of the same key.
+
+    Rows are hash-partitioned by (key, bucket) and sorted by time; pandas
+    computes a time-window rolling maximum on each Arrow batch.  Rows of the
+    last group in a batch that are within one frame of its end are carried
+    into the next batch as context, and rows at the group's last timestamp
+    wait for the next batch in case more rows share that timestamp.
+    """
+    bucket_us = bucket_us or 4 * frame_us
+    dtype = df.select(value.alias("_v")).schema["_v"].dataType
+    scale = dtype.scale if isinstance(dtype, DecimalType) else 0
+    staged = _bucketed(df.withColumn("_tm_v", value), ts_us, frame_us, bucket_us)
+    gcols = [*keys, "_wb"]
+    staged = (staged.withColumn("_tm_rel", F.col(ts_us) - (F.col("_wb") - 1) * F.lit(bucket_us))
+              .repartition(*gcols).sortWithinPartitions(*gcols, ts_us))
+    out_schema = StructType([f for f in staged.schema.fields] + [StructField(name, dtype, True)])
+    span = 2 * bucket_us + frame_us + 1
+    factor = 10 ** scale
+
+    def compute(pdf: pd.DataFrame) -> pd.Series:
+        group = pdf[gcols].astype(str).agg("\u0001".join, axis=1) if len(gcols) > 1 else pdf[gcols[0]].astype(str)
+        gi = pd.factorize(group)[0].astype(np.int64)
+        pos = gi * span + pdf["_tm_rel"].to_numpy(dtype=np.int64)
+        vals = pd.Series(pdf["_tm_v"].astype(float).to_numpy(), index=pd.to_timedelta(pos, unit="us"))
+        rolled = vals.rolling(pd.Timedelta(frame_us, unit="us"), closed="both").max()
+        rolled = pd.Series(rolled.to_numpy(), index=pdf.index)
+        return rolled.groupby(pos).transform("max")
+
+    def to_decimal(x):
+        if x is None or np.isnan(x):
+            return None
+        return Decimal(int(round(x * factor))).scaleb(-scale)
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            pdf = pdf.assign(_tm_emit=True)
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            maxes = compute(pdf)
+            last = pdf.iloc[-1]
+            same_group = np.ones(len(pdf), dtype=bool)
+            for c in gcols:
+                same_group &= (pdf[c] == last[c]).to_numpy()
+            at_last_ts = same_group & (pdf[ts_us] == last[ts_us]).to_numpy()
+            keep = same_group & (pdf[ts_us] >= last[ts_us] - frame_us).to_numpy()
+            emit = pdf["_tm_emit"].to_numpy() & ~at_last_ts
+            out = pdf[emit].drop(columns=["_tm_emit"])
+            out[name] = [to_decimal(x) for x in maxes[emit]]
+            yield out
+            carry = pdf[keep].copy()
+            carry.loc[~at_last_ts[keep], "_tm_emit"] = False
+        if carry is not None and len(carry):
+            maxes = compute(carry)
+            emit = carry["_tm_emit"].to_numpy()
+            out = carry[emit].drop(columns=["_tm_emit"])
+            out[name] = [to_decimal(x) for x in maxes[emit]]
+            yield out
+
+    result = staged.mapInPandas(run, out_schema)
+    return result.filter(F.col("_wb") == F.col("_wb_home")).drop("_wb", "_wb_home", "_tm_rel", "_tm_v")
 
 
 def latest_prior(
@@ -70,7 +162,8 @@ def latest_prior(
     row's own timestamp (the row itself included), so callers can treat
     equal-time rows as they need.
     """
-    base = df.withColumn("_lp_flag", flag).withColumn("_lp_b", F.floor(F.col(ts_us) / F.lit(bucket_us)))
+    base = df.withColumn("_lp_flag", F.coalesce(flag, F.lit(False))).withColumn(
+        "_lp_b", F.expr(f"(`{ts_us}` - pmod(`{ts_us}`, {bucket_us})) div {bucket_us}"))
     flagged_ts = F.when(F.col("_lp_flag"), F.col(ts_us))
     order = Window.partitionBy(*keys, "_lp_b").orderBy(F.col(ts_us))
     staged = base.select(

@@ -28,7 +28,7 @@ from ...functions.columns import (
     MICROS_PER_DAY, MICROS_PER_HOUR, event_micros, is_live, pan_key, round_half_up,
 )
 from ...operators.joins import asof_latest
-from ...operators.windows import latest_prior, trailing_window
+from ...operators.windows import latest_prior, trailing_max, trailing_sums
 
 # Thresholds of the rules, in rupees unless stated.
 LARGE_AMOUNT = Decimal("1000000")          # HIGH alert at or above
@@ -171,45 +171,53 @@ def blacklist_alerts(screened: DataFrame) -> DataFrame:
 def structuring_alerts(screened: DataFrame, bucket_hours: int = 96) -> DataFrame:
     """Senders whose trailing 24 hours hold 3+ live transfers totalling 10 lakh+, each below 10 lakh.
 
-    Fires again on every later transfer while the condition holds.
+    Fires again on every later transfer while the condition holds.  "Each
+    below 10 lakh" is tested as "no live transfer of 10 lakh or more in the
+    frame", an additive count, so the rule needs only linear cumulative
+    frames; the largest amount is computed for the reported rows' output.
     """
-    sent = screened.filter(F.col("scored"))
+    sent = screened.filter(F.col("scored")).select(
+        "transaction_id", "from_account_no", "customer_id", "amount", "transaction_timestamp", "ts_us",
+        "effective_status", "provisional_status")
     live_eff = is_live("effective_status")
     live_prov = is_live("provisional_status")
-    amt_eff = F.when(live_eff, F.col("amount"))
-
-    def aggs(w):
-        return {
-            "_cnt": F.count(amt_eff).over(w),
-            "_sum": F.sum(amt_eff).over(w),
-            "_max": F.max(amt_eff).over(w),
-        }
-
-    windowed = trailing_window(sent, ["from_account_no"], "ts_us",
-                               STRUCTURING_WINDOW_HOURS * MICROS_PER_HOUR, aggs,
-                               bucket_us=bucket_hours * MICROS_PER_HOUR)
     own_swap = live_prov & ~live_eff
+    big = F.col("amount") >= _lit_money(STRUCTURING_MAX_SINGLE)
+    frame = STRUCTURING_WINDOW_HOURS * MICROS_PER_HOUR
+    bucket = bucket_hours * MICROS_PER_HOUR
+    measures = {
+        "_cnt": F.when(live_eff, 1).otherwise(0),
+        "_sum": F.when(live_eff, F.col("amount")).otherwise(0),
+        "_big": F.when(live_eff & big, 1).otherwise(0),
+    }
+    windowed = trailing_sums(sent, ["from_account_no"], "ts_us", frame, measures, bucket_us=bucket)
     txn_count = F.col("_cnt") + F.when(own_swap, 1).otherwise(0)
-    total = F.coalesce(F.col("_sum"), F.lit(0)) + F.when(own_swap, F.col("amount")).otherwise(0)
-    max_single = F.greatest(F.col("_max"), F.when(own_swap, F.col("amount")))
+    total = F.col("_sum") + F.when(own_swap, F.col("amount")).otherwise(0)
+    bigs = F.col("_big") + F.when(own_swap & big, 1).otherwise(0)
     judged = windowed.select(
         "*",
         txn_count.cast("bigint").alias("txn_count"),
         total.cast("decimal(25,2)").alias("total_24h"),
-        max_single.cast("decimal(15,2)").alias("max_single"),
+        bigs.alias("_bigs"),
     )
-    return judged.filter(
+    hits = judged.filter(
         (F.col("txn_count") >= STRUCTURING_MIN_COUNT)
         & (F.col("total_24h") >= F.lit(STRUCTURING_MIN_TOTAL))
-        & (F.col("max_single") < _lit_money(STRUCTURING_MAX_SINGLE))
-    ).select(
+        & (F.col("_bigs") == 0)
+    ).select("transaction_id", "from_account_no", "txn_count", "total_24h")
+    candidates = sent.join(hits.select("from_account_no").dropDuplicates(), "from_account_no", "left_semi")
+    with_max = trailing_max(candidates, ["from_account_no"], "ts_us", frame, F.when(live_eff, F.col("amount")),
+                            "_max", bucket_us=bucket).join(hits.drop("from_account_no"), "transaction_id")
+    max_single = F.greatest(F.col("_max"), F.when(own_swap, F.col("amount")))
+    return with_max.select(
         F.lit("STRUCTURING").alias("alert_type"),
         F.lit("CRITICAL").alias("severity"),
         F.col("transaction_id").alias("trigger_txn_id"),
         F.lit(None).cast("bigint").alias("transaction_id"),
         "customer_id",
         F.col("from_account_no").alias("account_no"),
-        "txn_count", "total_24h", "max_single",
+        "txn_count", "total_24h",
+        max_single.cast("decimal(15,2)").alias("max_single"),
         F.col("transaction_timestamp").alias("alert_ts"),
     )
 
@@ -245,20 +253,16 @@ def _rapid_windows(touches: DataFrame, bucket_hours: int) -> DataFrame:
     out_eff = F.col("sent") & is_live("effective_status")
     in_prov = F.col("received") & (F.col("provisional_status") == "COMPLETED")
     out_prov = F.col("sent") & is_live("provisional_status")
-
-    def aggs(w):
-        return {
-            "_in": F.sum(F.when(in_eff, F.col("amount"))).over(w),
-            "_out": F.sum(F.when(out_eff, F.col("amount"))).over(w),
-            "_out_n": F.count(F.when(out_eff, F.lit(1))).over(w),
-        }
-
-    windowed = trailing_window(touches, ["account_no"], "ts_us", RAPID_WINDOW_HOURS * MICROS_PER_HOUR,
-                               aggs, bucket_us=bucket_hours * MICROS_PER_HOUR)
+    measures = {
+        "_in": F.when(in_eff, F.col("amount")).otherwise(0),
+        "_out": F.when(out_eff, F.col("amount")).otherwise(0),
+        "_out_n": F.when(out_eff, 1).otherwise(0),
+    }
+    windowed = trailing_sums(touches, ["account_no"], "ts_us", RAPID_WINDOW_HOURS * MICROS_PER_HOUR, measures,
+                             bucket_us=bucket_hours * MICROS_PER_HOUR)
 
     def swap(total: Column, eff: Column, prov: Column) -> Column:
-        return (F.coalesce(total, F.lit(0)) - F.when(eff, F.col("amount")).otherwise(0)
-                + F.when(prov, F.col("amount")).otherwise(0))
+        return (total - F.when(eff, F.col("amount")).otherwise(0) + F.when(prov, F.col("amount")).otherwise(0))
 
     out_n = F.col("_out_n") - F.when(out_eff, 1).otherwise(0) + F.when(out_prov, 1).otherwise(0)
     inflow = swap(F.col("_in"), in_eff, in_prov).cast("decimal(25,2)")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import MICROS_PER_HOUR, event_micros, is_live, name_key, round_half_up
 from ..operators.joins import asof_latest, band_join
 from ..operators.keys import dense_key
-from ..operators.windows import trailing_window
+from ..operators.windows import trailing_max, trailing_sums
 from ..session import checkpoint_dir
 from ..sources.tables import Bank
 
@@ -27,18 +27,20 @@ PAYEE_SKETCH_LG_K = 12  # HLL sketch with 4096 buckets: about 1.6% relative stan
 
 def rolling_24h_account_stats(txns: DataFrame, bucket_hours: int = 96) -> DataFrame:
     """For every sent transaction: count, sum and max of the sender's live transactions in the trailing 24 hours."""
-    sent = txns.filter(F.col("from_account_no").isNotNull()).withColumn("ts_us", event_micros("transaction_timestamp"))
-    live_amt = F.when(is_live("transaction_status"), F.col("amount"))
-
-    def aggs(w):
-        return {"txn_count": F.count(live_amt).over(w), "_sum": F.sum(live_amt).over(w),
-                "max_24h": F.max(live_amt).over(w)}
-
-    out = trailing_window(sent, ["from_account_no"], "ts_us", 24 * MICROS_PER_HOUR, aggs,
-                          bucket_us=bucket_hours * MICROS_PER_HOUR)
+    sent = txns.filter(F.col("from_account_no").isNotNull()).select(
+        "transaction_id", "from_account_no", "amount", "transaction_status",
+        event_micros("transaction_timestamp").alias("ts_us"))
+    live = is_live("transaction_status")
+    frame = 24 * MICROS_PER_HOUR
+    bucket = bucket_hours * MICROS_PER_HOUR
+    sums = trailing_sums(sent, ["from_account_no"], "ts_us", frame,
+                         {"txn_count": F.when(live, 1).otherwise(0),
+                          "_sum": F.when(live, F.col("amount")).otherwise(0)}, bucket_us=bucket)
+    out = trailing_max(sums, ["from_account_no"], "ts_us", frame, F.when(live, F.col("amount")), "max_24h",
+                       bucket_us=bucket)
     return out.select(
         "transaction_id", "from_account_no", F.col("txn_count").cast("bigint"),
-        F.coalesce(F.col("_sum"), F.lit(0)).cast("decimal(25,2)").alias("total_24h"),
+        F.col("_sum").cast("decimal(25,2)").alias("total_24h"),
         F.col("max_24h").cast("decimal(15,2)"),
     )
 
