@@ -102,8 +102,8 @@ def trailing_max(
     factor = 10 ** scale
 
     def compute(pdf: pd.DataFrame) -> pd.Series:
-        group = pdf[gcols].astype(str).agg("\u0001".join, axis=1) if len(gcols) > 1 else pdf[gcols[0]].astype(str)
-        gi = pd.factorize(group)[0].astype(np.int64)
+        keys = pdf[gcols]
+        gi = (keys.ne(keys.shift()).any(axis=1)).cumsum().to_numpy(dtype=np.int64)
         pos = gi * span + pdf["_tm_rel"].to_numpy(dtype=np.int64)
         vals = pd.Series(pdf["_tm_v"].astype(float).to_numpy(), index=pd.to_timedelta(pos, unit="us"))
         rolled = vals.rolling(pd.Timedelta(frame_us, unit="us"), closed="both").max()
