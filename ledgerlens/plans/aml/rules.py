@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ...functions.columns import (
-    MICROS_PER_DAY, MICROS_PER_HOUR, event_micros, is_live, pan_key, round_half_up,
+    MICROS_PER_DAY, MICROS_PER_HOUR, event_micros, is_live, pan_key, round_half_up, thousands,
 )
 from ...operators.joins import asof_latest
 from ...operators.windows import latest_prior, trailing_max, trailing_sums
@@ -384,14 +384,70 @@ def customer_risk_updates(structuring: DataFrame, customers: DataFrame) -> DataF
     )
 
 
+# Sentence templates of the alert descriptions, one per rule ({} are filled in order).
+DESCRIPTION_TEMPLATES = {
+    ("LARGE_TRANSACTION", "CRITICAL"): "Transfer of ₹{} from account {} was BLOCKED — exceeds the ₹50,00,000 "
+                                       "critical limit. Immediate review needed.",
+    ("LARGE_TRANSACTION", "HIGH"): "Account {} transferred ₹{} — above the ₹10,00,000 reporting threshold. "
+                                   "Please review.",
+    ("STRUCTURING", "CRITICAL"): "Account {} made {} transactions totaling ₹{} in 24 hours, each kept below "
+                                 "₹10,00,000 — possible structuring to avoid detection.",
+    ("VELOCITY_SPIKE", "HIGH"): "Customer {} made a ₹{} transfer — {}x above their usual average of ₹{}. "
+                                "Possible account compromise or unusual activity.",
+    ("RAPID_MOVEMENT", "CRITICAL"): "Account {} received ₹{} and moved out {}% within 2 hours — classic "
+                                    "layering pattern to hide money origin.",
+    ("DORMANT_ACTIVATED", "HIGH"): "Account {} was inactive for {} days and just transacted ₹{}. Possible "
+                                   "account takeover or mule account.",
+    ("BLACKLIST_MATCH", "CRITICAL"): "Transaction BLOCKED — PAN {} is on the AML watchlist. Immediate "
+                                     "investigation required.",
+}
+
+
+def _fill(template: str, *values: Column) -> Column:
+    parts = template.split("{}")
+    out = [F.lit(parts[0])]
+    for value, text in zip(values, parts[1:]):
+        out += [value.cast("string"), F.lit(text)]
+    return F.concat(*out)
+
+
+def describe(alerts: DataFrame) -> DataFrame:
+    """Add the human-readable ``description`` of each rule's alerts (amounts as whole rupees with separators)."""
+    t = DESCRIPTION_TEMPLATES
+    kind = F.col("alert_type")
+    cols = set(alerts.columns)
+
+    def c(name: str) -> Column:
+        return F.col(name) if name in cols else F.lit(None)
+
+    text = (
+        F.when((kind == "LARGE_TRANSACTION") & (F.col("severity") == "CRITICAL"),
+               _fill(t[("LARGE_TRANSACTION", "CRITICAL")], thousands(c("amount")), c("account_no")))
+        .when(kind == "LARGE_TRANSACTION",
+              _fill(t[("LARGE_TRANSACTION", "HIGH")], c("account_no"), thousands(c("amount"))))
+        .when(kind == "STRUCTURING",
+              _fill(t[("STRUCTURING", "CRITICAL")], c("account_no"), c("txn_count"), thousands(c("total_24h"))))
+        .when(kind == "VELOCITY_SPIKE",
+              _fill(t[("VELOCITY_SPIKE", "HIGH")], c("customer_id"), thousands(c("amount")),
+                    F.round(c("z_score"), 1).cast("decimal(10,1)"), thousands(c("profile_avg"))))
+        .when(kind == "RAPID_MOVEMENT",
+              _fill(t[("RAPID_MOVEMENT", "CRITICAL")], c("account_no"), thousands(c("inflow_2h")),
+                    F.round(c("ratio") * 100, 0).cast("decimal(10,0)")))
+        .when(kind == "DORMANT_ACTIVATED",
+              _fill(t[("DORMANT_ACTIVATED", "HIGH")], c("account_no"), c("days_dormant"), thousands(c("amount"))))
+        .when(kind == "BLACKLIST_MATCH", _fill(t[("BLACKLIST_MATCH", "CRITICAL")], c("pan_number")))
+    )
+    return alerts.withColumn("description", text)
+
+
 def alert_id(alert_type: Column, trigger_txn_id: Column) -> Column:
     """Deterministic alert id, the same on every run for the same rule and trigger."""
     return F.sha2(F.concat_ws(":", alert_type, trigger_txn_id.cast("string")), 256)
 
 
-def _to_alert(df: DataFrame) -> DataFrame:
+def _to_alert(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     cols = {c: F.col(c) for c in df.columns}
-    out = []
+    out = [F.col(e) for e in extra]
     types = {"transaction_id": "bigint", "customer_id": "string", "account_no": "bigint",
              "amount": "decimal(15,2)"}
     for name in ALERT_COLUMNS[1:]:
@@ -400,7 +456,7 @@ def _to_alert(df: DataFrame) -> DataFrame:
         else:
             out.append(F.lit(None).cast(types[name]).alias(name))
     return df.select(*out).withColumn("alert_id", alert_id(F.col("alert_type"), F.col("trigger_txn_id"))) \
-        .select(*ALERT_COLUMNS)
+        .select(*ALERT_COLUMNS, *extra)
 
 
 class AmlRun:
@@ -444,6 +500,15 @@ class AmlRun:
             out = out.unionByName(_to_alert(part))
         return out
 
+    def described_alerts(self) -> DataFrame:
+        """The alert union with each alert's description."""
+        parts = [self.large(), self.structuring(), self.velocity(), self.rapid(), self.dormant(), self.blacklist()]
+        out = None
+        for part in parts:
+            one = _to_alert(describe(part), extra=("description",))
+            out = one if out is None else out.unionByName(one)
+        return out
+
     def alerts_of_transfer(self) -> DataFrame:
         """Per transaction, the alerts that carry its id, latest raised first (at most five)."""
         carrying = self.alerts().filter(F.col("transaction_id").isNotNull())
@@ -513,5 +578,9 @@ def run_customer_risk_update(spark, base_dir: str) -> DataFrame:
     return _run(spark, base_dir).risk_updates()
 
 
+def run_alert_descriptions(spark, base_dir: str) -> DataFrame:
+    return _run(spark, base_dir).described_alerts()
+
+
 def run_alerts_of_transfer(spark, base_dir: str) -> DataFrame:
     return _run(spark, base_dir).alerts_of_transfer()

@@ -26,7 +26,7 @@ from .rules import ALERT_COLUMNS, AmlRun, customer_risk_updates
 
 def score_and_write(run: AmlRun, out_dir: str) -> DataFrame:
     spark = run.screened.sparkSession
-    alerts = run.alerts().withColumn("alert_month", F.date_format("alert_ts", "yyyy-MM"))
+    alerts = run.described_alerts().withColumn("alert_month", F.date_format("alert_ts", "yyyy-MM"))
     merged = upsert(spark, alerts, out_dir + "/alerts", ["alert_id"], partition_by=["alert_month"])
     structuring = merged.filter(F.col("alert_type") == "STRUCTURING")
     overwrite_table(run.effective_status(), out_dir + "/effective_status")

@@ -16,3 +16,21 @@ def test_scoring_writes_alerts_once(spark, sf001, tmp_path):
 
 def test_alerts_of_transfer(spark, sf001):
     assert_matches_sql(rules.run_alerts_of_transfer(spark, sf001), rules_sql.ALERTS_OF_TRANSFER_SQL, sf001)
+
+
+def test_descriptions_are_filled(spark, sf001):
+    from pyspark.sql import functions as F
+    described = rules.run_alert_descriptions(spark, sf001)
+    assert described.filter(F.col("description").isNull()).count() == 0
+    high = described.filter((F.col("alert_type") == "LARGE_TRANSACTION") & (F.col("severity") == "HIGH")).first()
+    assert high.description.startswith(f"Account {high.account_no} transferred ₹")
+    assert "," in high.description.split("₹")[1]
+
+
+def test_description_rounding_is_half_away_from_zero(spark):
+    from decimal import Decimal
+    df = spark.createDataFrame([("LARGE_TRANSACTION", "HIGH", 1, 5, Decimal("1234567.50"))],
+                               "alert_type string, severity string, trigger_txn_id long, account_no long, "
+                               "amount decimal(15,2)")
+    text = rules.describe(df).first().description
+    assert "₹1,234,568 " in text
