@@ -27,9 +27,23 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def _clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Cluster rows by output partition before a partitioned write.
+
+    The ``rebalance`` hint shuffles by the partition columns so each task
+    writes few partition folders (no file per task per folder), and lets
+    adaptive execution split a partition value that holds too many rows.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Full refresh: replace whatever the table held."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = (_clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+              .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -37,8 +51,8 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    (_clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_by).parquet(path))
 
 
 def upsert(spark: SparkSession, new: DataFrame, path: str, keys: list[str],

@@ -101,14 +101,22 @@ def trailing_max(
     span = 2 * bucket_us + frame_us + 1
     factor = 10 ** scale
 
+    groups_per_axis = max(1, (2**62 // 1000) // span)  # groups that fit one nanosecond time axis
+
     def compute(pdf: pd.DataFrame) -> pd.Series:
         keys = pdf[gcols]
         gi = (keys.ne(keys.shift()).any(axis=1)).cumsum().to_numpy(dtype=np.int64)
-        pos = gi * span + pdf["_tm_rel"].to_numpy(dtype=np.int64)
-        vals = pd.Series(pdf["_tm_v"].astype(float).to_numpy(), index=pd.to_timedelta(pos, unit="us"))
-        rolled = vals.rolling(pd.Timedelta(frame_us, unit="us"), closed="both").max()
-        rolled = pd.Series(rolled.to_numpy(), index=pdf.index)
-        return rolled.groupby(pos).transform("max")
+        rel = pdf["_tm_rel"].to_numpy(dtype=np.int64)
+        values = pdf["_tm_v"].astype(float).to_numpy()
+        out = np.empty(len(pdf))
+        chunk = gi // groups_per_axis
+        for c in np.unique(chunk):
+            sel = chunk == c
+            pos = (gi[sel] - c * groups_per_axis) * span + rel[sel]
+            vals = pd.Series(values[sel], index=pd.to_timedelta(pos, unit="us"))
+            rolled = vals.rolling(pd.Timedelta(frame_us, unit="us"), closed="both").max().to_numpy()
+            out[sel] = pd.Series(rolled).groupby(pos).transform("max").to_numpy()
+        return pd.Series(out, index=pdf.index)
 
     def to_decimal(x):
         if x is None or np.isnan(x):
