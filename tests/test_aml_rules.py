@@ -6,13 +6,17 @@ from ledgerlens.sources.tables import Bank
 from .oracle import assert_matches_sql
 
 
-@pytest.fixture(scope="module")
-def run(spark, sf001):
-    bank = Bank(spark, sf001)
+def _run(spark, base):
+    bank = Bank(spark, base)
     return rules.AmlRun(bank.transactions, bank.bank_account, bank.account_holder, bank.watchlist,
                         bank.behavior_profile)
 
 
+@pytest.fixture(scope="module")
+def run(spark, sf001):
+    return _run(spark, sf001)
+
+
 CASES = [
     ("large", rules_sql.LARGE_TRANSACTION_ALERTS_SQL),
     ("blacklist", rules_sql.BLACKLIST_ALERTS_SQL),
@@ -30,3 +34,8 @@ CASES = [
 @pytest.mark.parametrize("method,sql", CASES, ids=[c[0] for c in CASES])
 def test_rule_matches_reference_sql(run, sf001, method, sql):
     assert_matches_sql(getattr(run, method)(), sql, sf001)
+
+
+@pytest.mark.parametrize("method,sql", CASES, ids=[c[0] for c in CASES])
+def test_rule_on_odd_rows(spark, odd, method, sql):
+    assert_matches_sql(getattr(_run(spark, odd), method)(), sql, odd)
