@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 WORKSPACE_CONF = "spark.ledgerlens.workspace"
@@ -46,6 +49,17 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return spark
 
 
+def suggested_shuffle_partitions(input_bytes: int, total_cores: int, target_bytes: int = 256 * 1024**2) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for a job reading ``input_bytes``.
+
+    Enough partitions that each holds about ``target_bytes`` of shuffled
+    data (so it sorts and aggregates in executor memory without heavy spill),
+    and at least three waves of tasks over the cluster's cores.  Adaptive
+    execution then coalesces small partitions and splits skewed ones.
+    """
+    return max(3 * total_cores, -(-input_bytes // target_bytes))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
