@@ -159,7 +159,8 @@ DEFAULT_SUMMARY_DAY = dt.date(2025, 2, 28)
 def run_nightly_daily_summary(spark, base_dir: str, as_of=DEFAULT_AS_OF, table: str | None = None) -> DataFrame:
     """Summarise the day before ``as_of`` and upsert it into the summary table."""
     day = _as_date(as_of) - dt.timedelta(days=1)
-    result = daily_summaries(Bank(spark, base_dir).transactions, day)
+    txns = Bank(spark, base_dir).transactions_between(day, day + dt.timedelta(days=1))
+    result = daily_summaries(txns, day)
     table = table or workspace_dir(spark) + "/daily_transaction_summary"
     upsert(spark, result, table, ["account_no", "summary_date"], partition_by=["summary_date"])
     return result
@@ -175,7 +176,8 @@ def run_daily_summary_backfill(spark, base_dir: str, table: str | None = None) -
 
 
 def run_daily_summary_two_leg(spark, base_dir: str, day=DEFAULT_SUMMARY_DAY) -> DataFrame:
-    return daily_summary_two_leg(Bank(spark, base_dir).transactions, _as_date(day))
+    day = _as_date(day)
+    return daily_summary_two_leg(Bank(spark, base_dir).transactions_between(day, day + dt.timedelta(days=1)), day)
 
 
 def run_nightly_behavior_profile(spark, base_dir: str, as_of=DEFAULT_AS_OF, table: str | None = None,
@@ -183,7 +185,8 @@ def run_nightly_behavior_profile(spark, base_dir: str, as_of=DEFAULT_AS_OF, tabl
     """Refresh every customer's 60-day profile and upsert it into the profile table."""
     b = Bank(spark, base_dir)
     as_of = _as_date(as_of)
-    fresh = behavior_profiles(b.account_holder, b.bank_account, b.transactions, as_of)
+    since = as_of - dt.timedelta(days=PROFILE_WINDOW_DAYS)
+    fresh = behavior_profiles(b.account_holder, b.bank_account, b.transactions_between(since, None), as_of)
     table = table or workspace_dir(spark) + "/customer_behavior_profile"
     run_ts = run_ts or dt.datetime.combine(as_of, dt.time(2, 0))
     merge_profiles(spark, fresh, table, b.behavior_profile, run_ts)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .schemas import SCHEMAS
 
@@ -44,6 +45,9 @@ class Bank:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        # Feed timestamps are UTC instants; calendar dates must be taken in UTC.
+        if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -72,6 +76,22 @@ class Bank:
     def transactions(self) -> DataFrame:
         return distinct_transactions(self.txn_log)
 
+    def transactions_between(self, start, end) -> DataFrame:
+        """Distinct transactions with ``start <= transaction_timestamp < end`` (either bound may be None).
+
+        The time filter is applied to the raw feed before copies are removed
+        (copies share their timestamp, so the result is the same), which lets
+        the filter reach the Parquet scan and skip row groups and partitions.
+        """
+        from ..functions.columns import utc_instant
+        ts = F.col("transaction_timestamp")
+        raw = self.txn_log
+        if start is not None:
+            raw = raw.filter(ts >= utc_instant(start))
+        if end is not None:
+            raw = raw.filter(ts < utc_instant(end))
+        return distinct_transactions(raw)
+
     @cached_property
     def aml_alert(self) -> DataFrame:
         return self.table("aml_alert")
