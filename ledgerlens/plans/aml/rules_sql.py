@@ -204,3 +204,25 @@ SELECT * FROM (
                               WHEN 'STRUCTURING' THEN 5 ELSE 6 END) AS INTEGER) AS rank
   FROM ({_ALERT_UNION}) WHERE transaction_id IS NOT NULL) WHERE rank <= 5
 """
+
+LARGE_AND_BLACKLIST_ALERTS_SQL = f"""
+SELECT alert_type, severity, trigger_txn_id, customer_id, account_no, amount, alert_ts
+FROM ({LARGE_TRANSACTION_ALERTS_SQL})
+UNION ALL
+SELECT alert_type, severity, trigger_txn_id, customer_id, account_no, CAST(NULL AS DECIMAL(15, 2)), alert_ts
+FROM ({BLACKLIST_ALERTS_SQL})
+"""
+
+STRUCTURING_AND_DORMANT_ALERTS_SQL = f"""
+SELECT alert_type, severity, trigger_txn_id, customer_id, account_no, alert_ts FROM ({STRUCTURING_ALERTS_SQL})
+UNION ALL
+SELECT alert_type, severity, trigger_txn_id, customer_id, account_no, alert_ts FROM ({DORMANT_ALERTS_SQL})
+"""
+
+RAPID_MOVEMENT_STREAM_SQL = f"""
+SELECT trigger_txn_id, customer_id, account_no, inflow_2h, outflow_2h, alert_ts FROM ({RAPID_MOVEMENT_ALERTS_SQL})
+"""
+
+VELOCITY_STREAM_SQL = f"""
+SELECT trigger_txn_id, customer_id, z_score, alert_ts FROM ({VELOCITY_ALERTS_SQL})
+"""
