@@ -21,9 +21,8 @@ def asof_latest(
     (a window over the right side only, which holds few rows per key), so the
     join is an equi-join on the key with a range condition and returns at
     most one right row per left row; no per-left-row aggregation is needed.
-    Right rows sharing a key and time keep only one interval (ties resolve to
-    the first by the remaining columns' order of appearance is not defined,
-    so keep ``right_time`` unique per key).
+    ``right_time`` must be unique per key (stored profiles are unique per
+    customer and window).
     """
     nxt = F.lead(F.col(right_time)).over(Window.partitionBy(right_key).orderBy(right_time))
     intervals = right.withColumn("_asof_until", nxt)
