@@ -65,7 +65,11 @@ def upsert(spark: SparkSession, new: DataFrame, path: str, keys: list[str],
     """
     existing = read_if_exists(spark, path, new.schema)
     if existing is None:
-        merged = new
+        if partition_by:
+            replace_partitions(new, path, partition_by)
+        else:
+            overwrite_table(new, path)
+        return spark.read.schema(new.schema).parquet(path)
     else:
         if partition_by:
             touched = new.select(*partition_by).dropDuplicates()

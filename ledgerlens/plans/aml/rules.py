@@ -174,7 +174,8 @@ def structuring_alerts(screened: DataFrame, bucket_hours: int = 96) -> DataFrame
     Fires again on every later transfer while the condition holds.  "Each
     below 10 lakh" is tested as "no live transfer of 10 lakh or more in the
     frame", an additive count, so the rule needs only linear cumulative
-    frames; the largest amount is computed for the reported rows' output.
+    frames; the largest amount (a reported column) comes from a linear
+    rolling maximum in the same pass.
     """
     sent = screened.filter(F.col("scored")).select(
         "transaction_id", "from_account_no", "customer_id", "amount", "transaction_timestamp", "ts_us",
@@ -200,14 +201,13 @@ def structuring_alerts(screened: DataFrame, bucket_hours: int = 96) -> DataFrame
         total.cast("decimal(25,2)").alias("total_24h"),
         bigs.alias("_bigs"),
     )
-    hits = judged.filter(
+    judged = trailing_max(judged, ["from_account_no"], "ts_us", frame, F.when(live_eff, F.col("amount")), "_max",
+                          bucket_us=bucket)
+    with_max = judged.filter(
         (F.col("txn_count") >= STRUCTURING_MIN_COUNT)
         & (F.col("total_24h") >= F.lit(STRUCTURING_MIN_TOTAL))
         & (F.col("_bigs") == 0)
-    ).select("transaction_id", "from_account_no", "txn_count", "total_24h")
-    candidates = sent.join(hits.select("from_account_no").dropDuplicates(), "from_account_no", "left_semi")
-    with_max = trailing_max(candidates, ["from_account_no"], "ts_us", frame, F.when(live_eff, F.col("amount")),
-                            "_max", bucket_us=bucket).join(hits.drop("from_account_no"), "transaction_id")
+    )
     max_single = F.greatest(F.col("_max"), F.when(own_swap, F.col("amount")))
     return with_max.select(
         F.lit("STRUCTURING").alias("alert_type"),
