@@ -17,7 +17,7 @@ from ..functions.columns import event_micros, is_live
 from ..operators.keys import dense_key
 from ..operators.sequential import greedy_capacity_fold
 from ..operators.tables import overwrite_table
-from ..session import checkpoint_dir, workspace_dir
+from ..session import checkpoint_dir, default_output
 from ..sources.tables import Bank
 from .aml.rules import CRITICAL_AMOUNT, account_owners
 
@@ -199,7 +199,7 @@ def run_ledger_balances(spark, base_dir: str) -> DataFrame:
 def run_transfer_admission_batch(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decide the batch, record its transactions and the resulting balances; returns the recorded transactions."""
     b = Bank(spark, base_dir)
-    out_dir = out_dir or workspace_dir(spark) + "/transfer_admission"
+    out_dir = out_dir or default_output(spark, "transfer_admission", base_dir)
     decisions = final_decisions(b.requests, b.bank_account, b.account_holder, b.transactions, b.watchlist)
     checkpoint_dir(spark)
     decisions = decisions.checkpoint(eager=True)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ...operators.tables import overwrite_table, upsert
-from ...session import checkpoint_dir, workspace_dir
+from ...session import checkpoint_dir, default_output
 from ...sources.tables import Bank
 from .rules import ALERT_COLUMNS, AmlRun, customer_risk_updates
 
@@ -41,5 +41,5 @@ def run_alert_scoring(spark, base_dir: str, out_dir: str | None = None) -> DataF
     checkpoint_dir(spark)
     txns = b.transactions.checkpoint(eager=True)
     run = AmlRun(txns, b.bank_account, b.account_holder, b.watchlist, b.behavior_profile)
-    out_dir = out_dir or workspace_dir(spark) + "/aml_scoring"
+    out_dir = out_dir or default_output(spark, "aml_scoring", base_dir)
     return score_and_write(run, out_dir)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import TXN_STATUSES, TXN_TYPES
 from ..operators.tables import replace_partitions
-from ..session import workspace_dir
+from ..session import default_output
 from ..sources.tables import read_table
 
 CLEAN_COLUMNS = ["transaction_id", "from_account_no", "to_account_no", "amount", "transaction_type",
@@ -57,5 +57,5 @@ def ingest_feed(raw: DataFrame, out_dir: str) -> DataFrame:
 
 
 def run_ingest_transaction_feed(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or workspace_dir(spark) + "/ingest"
+    out_dir = out_dir or default_output(spark, "ingest", base_dir)
     return ingest_feed(read_table(spark, base_dir, "txn_log"), out_dir)

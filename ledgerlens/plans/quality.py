@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import TXN_STATUSES, TXN_TYPES
 from ..operators.tables import overwrite_table
-from ..session import workspace_dir
+from ..session import default_output
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import Bank
 
@@ -174,6 +174,6 @@ def run_dq_foreign_keys(spark, base_dir: str) -> DataFrame:
 def run_dq_report(spark, base_dir: str, table: str | None = None) -> DataFrame:
     """Compute the report and write it as a table."""
     report = quality_report(_tables(spark, base_dir))
-    table = table or workspace_dir(spark) + "/dq_report"
+    table = table or default_output(spark, "dq_report", base_dir)
     overwrite_table(report, table)
     return spark.read.parquet(table)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import round_half_up, utc_instant
 from ..operators.tables import upsert
-from ..session import workspace_dir
+from ..session import default_output
 from ..sources.tables import Bank
 
 PROFILE_WINDOW_DAYS = 60
@@ -161,7 +161,7 @@ def run_nightly_daily_summary(spark, base_dir: str, as_of=DEFAULT_AS_OF, table:
     day = _as_date(as_of) - dt.timedelta(days=1)
     txns = Bank(spark, base_dir).transactions_between(day, day + dt.timedelta(days=1))
     result = daily_summaries(txns, day)
-    table = table or workspace_dir(spark) + "/daily_transaction_summary"
+    table = table or default_output(spark, "daily_transaction_summary", base_dir)
     upsert(spark, result, table, ["account_no", "summary_date"], partition_by=["summary_date"])
     return result
 
@@ -170,7 +170,7 @@ def run_daily_summary_backfill(spark, base_dir: str, table: str | None = None) -
     """Summaries for every day of the feed in one pass, written by dynamic overwrite per day."""
     from ..operators.tables import replace_partitions
     result = daily_summaries(Bank(spark, base_dir).transactions)
-    table = table or workspace_dir(spark) + "/daily_transaction_summary"
+    table = table or default_output(spark, "daily_transaction_summary", base_dir)
     replace_partitions(result, table, ["summary_date"])
     return result
 
@@ -187,7 +187,7 @@ def run_nightly_behavior_profile(spark, base_dir: str, as_of=DEFAULT_AS_OF, tabl
     as_of = _as_date(as_of)
     since = as_of - dt.timedelta(days=PROFILE_WINDOW_DAYS)
     fresh = behavior_profiles(b.account_holder, b.bank_account, b.transactions_between(since, None), as_of)
-    table = table or workspace_dir(spark) + "/customer_behavior_profile"
+    table = table or default_output(spark, "customer_behavior_profile", base_dir)
     run_ts = run_ts or dt.datetime.combine(as_of, dt.time(2, 0))
     merge_profiles(spark, fresh, table, b.behavior_profile, run_ts)
     return fresh

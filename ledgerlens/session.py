@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -111,3 +112,14 @@ def ensure_dir(path: str) -> None:
     """Create a local folder if the path is local; remote stores need no mkdir."""
     if "://" not in path or path.startswith("file:"):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def default_output(spark: SparkSession, job: str, base_dir: str) -> str:
+    """Default output folder of a job over the tables in ``base_dir``.
+
+    Keyed by the source folder, so runs over different sources never merge
+    into each other's tables, while reruns over the same source upsert into
+    their own.
+    """
+    key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{workspace_dir(spark)}/{job}/{key}"
