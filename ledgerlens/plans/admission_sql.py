@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for batch transfer admission; the in-order limit fold is a recursive CTE."""
+"""DuckDB statements, used by the tests as independent checks, for batch transfer admission; the in-order limit fold is a recursive CTE."""
 
 DISTINCT_TXNS = "(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id) AS _rn FROM txn_log) WHERE _rn = 1)"
 DISTINCT_REQUESTS = "(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id) AS _rn FROM transfer_request) WHERE _rn = 1)"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the AML rules, written as brute-force joins.
+"""DuckDB statements, used by the tests as independent checks, for the AML rules, written as brute-force joins.
 
 Each statement restates a rule without windows: the judged transaction is
 joined to every row of the same account inside its time range and the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the triage change feed queries."""
+"""DuckDB statements, used by the tests as independent checks, for the triage change feed queries."""
 
 _CHANGES = "(SELECT DISTINCT triage_id, alert_no, new_status, employee_id, changed_at FROM alert_triage)"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the clean transaction feed."""
+"""DuckDB statements, used by the tests as independent checks, for the clean transaction feed."""
 
 INGEST_TRANSACTION_FEED_SQL = """
 SELECT DISTINCT transaction_id, from_account_no, to_account_no, amount, upper(trim(transaction_type)) AS transaction_type,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks, spelled out per check."""
+"""DuckDB statements, used by the tests as independent checks, for the data-quality checks, spelled out per check."""
 
 NOT_NULL_CHECKS_SQL = """
 SELECT 'account_holder' AS table_name, 'NOT_NULL' AS check_name, c AS column_name, n AS violations FROM (

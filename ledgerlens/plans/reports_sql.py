@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the operational reports."""
+"""DuckDB statements, used by the tests as independent checks, for the operational reports."""
 
 DISTINCT_TXNS = "(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id) AS _rn FROM txn_log) WHERE _rn = 1)"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the daily summaries and behaviour profiles."""
+"""DuckDB statements, used by the tests as independent checks, for the daily summaries and behaviour profiles."""
 
 DISTINCT_TXNS = "(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id) AS _rn FROM txn_log) WHERE _rn = 1)"
 

@@ -19,7 +19,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_admission_matches_reference_sql(spark, sf001, job, sql):
+def test_admission_matches_sql_statement(spark, sf001, job, sql):
     assert assert_matches_sql(job(spark, sf001), sql, sf001) > 0
 
 
@@ -29,6 +29,7 @@ def test_admission_on_odd_rows(spark, odd, job, sql):
 
 
 def test_blocked_request_does_not_use_limit(spark):
+    # made-up requests: limit 100, amounts 60, 50, 40 on one account-day, 150 on another
     rows = [(1, 7, dt.date(2025, 1, 1), 1, "60"), (2, 7, dt.date(2025, 1, 1), 2, "50"),
             (3, 7, dt.date(2025, 1, 1), 3, "40"), (4, 8, dt.date(2025, 1, 1), 1, "150")]
     df = spark.createDataFrame(rows, "request_id long, acct long, day date, seq int, amount string") \

@@ -32,7 +32,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("method,sql", CASES, ids=[c[0] for c in CASES])
-def test_rule_matches_reference_sql(run, sf001, method, sql):
+def test_rule_matches_sql_statement(run, sf001, method, sql):
     assert_matches_sql(getattr(run, method)(), sql, sf001)
 
 

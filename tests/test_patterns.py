@@ -15,7 +15,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_pattern_matches_reference_sql(spark, sf001, job, sql):
+def test_pattern_matches_sql_statement(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sql, sf001)
 
 

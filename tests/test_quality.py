@@ -14,7 +14,7 @@ CASES = [
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_quality_matches_reference_sql(spark, request, which, job, sql):
+def test_quality_matches_sql_statement(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert assert_matches_sql(job(spark, base), sql, base) > 0
 

@@ -29,6 +29,7 @@ def test_descriptions_are_filled(spark, sf001):
 
 def test_description_rounding_is_half_away_from_zero(spark):
     from decimal import Decimal
+    # made-up alert row with a half-rupee amount
     df = spark.createDataFrame([("LARGE_TRANSACTION", "HIGH", 1, 5, Decimal("1234567.50"))],
                                "alert_type string, severity string, trigger_txn_id long, account_no long, "
                                "amount decimal(15,2)")

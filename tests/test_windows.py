@@ -25,7 +25,7 @@ def bursty(spark):
     return df.withColumn("ts_us", event_micros("ts"))
 
 
-def _reference(df, frame):
+def _sliding_frames(df, frame):
     w = Window.partitionBy("acct").orderBy("ts_us").rangeBetween(-frame, 0)
     return df.select("id", F.count("amount").over(w).alias("n"), F.sum("amount").over(w).alias("s"),
                      F.max("amount").over(w).alias("m"))
@@ -44,7 +44,7 @@ def test_trailing_windows_match_sliding_frames(spark, bursty, batch_rows):
         got = {r.id: (r.n, r.s, r.m) for r in got.select("id", "n", "s", "m").collect()}
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
-    want = {r.id: (r.n, r.s or Decimal(0), r.m) for r in _reference(bursty, frame).collect()}
+    want = {r.id: (r.n, r.s or Decimal(0), r.m) for r in _sliding_frames(bursty, frame).collect()}
     assert got == want
 
 
