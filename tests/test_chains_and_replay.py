@@ -78,3 +78,67 @@ def test_balance_replay_guard_order(spark):
     assert out[3].reason == "INSUFFICIENT_BALANCE"
     assert out[4].decision == "ACCEPTED" and out[4].balance_after == Decimal("10")
     assert 5 not in out
+
+
+def test_fund_chains_on_made_up_hops(spark):
+    # made-up transfers: a 4-hop chain 1->2->3->4->5, a branch 3->6, a return to an earlier account,
+    # a hop that is too late and one that keeps too little of the money
+    t0 = dt.datetime(2025, 1, 1, 9)
+    m = dt.timedelta(minutes=1)
+    rows = [
+        (1, 1, 2, "1000", t0), (2, 2, 3, "900", t0 + 10 * m), (3, 3, 4, "800", t0 + 20 * m),
+        (4, 4, 5, "700", t0 + 30 * m), (5, 3, 6, "850", t0 + 25 * m), (6, 4, 2, "650", t0 + 40 * m),
+        (7, 5, 7, "600", t0 + 200 * m), (8, 6, 8, "100", t0 + 30 * m),
+    ]
+    df = spark.createDataFrame(
+        [(i, a, b, Decimal(x), "COMPLETED", ts) for i, a, b, x, ts in rows],
+        "transaction_id long, from_account_no long, to_account_no long, amount decimal(15,2), "
+        "transaction_status string, transaction_timestamp timestamp")
+    got = {tuple(r.chain) for r in patterns.fund_chains(df).collect()}
+    assert got == _brute_chains([r.asDict() for r in df.collect()])
+    assert (1, 2, 3, 4) in got and (1, 2, 5) in got
+    assert (1, 2, 3) not in got
+
+
+def test_balance_replay_matches_per_account_brute_force(spark, sf001):
+    got = {r.transaction_id: (r.decision, r.reason, r.balance_before, r.balance_after)
+           for r in ledger.run_sequential_balance_replay(spark, sf001).collect()}
+    con = duck(sf001)
+    txns = con.execute("SELECT DISTINCT transaction_id, from_account_no, to_account_no, amount, transaction_status, "
+                       "transaction_timestamp FROM txn_log").df()
+    acc = con.execute("SELECT account_no, balance, daily_limit, status FROM bank_account").df()
+    accounts = {int(r.account_no): r for r in acc.itertuples()}
+    events = []
+    for r in txns.itertuples():
+        ts = r.transaction_timestamp
+        if not pd.isna(r.from_account_no) and int(r.from_account_no) in accounts and \
+                r.transaction_status not in ("BLOCKED", "FAILED"):
+            events.append((int(r.from_account_no), ts, 1, int(r.transaction_id), r))
+        if not pd.isna(r.to_account_no) and int(r.to_account_no) in accounts and r.transaction_status == "COMPLETED":
+            events.append((int(r.to_account_no), ts, 0, int(r.transaction_id), r))
+    events.sort(key=lambda e: (e[0], e[1], e[2], e[3]))
+    want, state = {}, {}
+    for acct, ts, kind, tid, r in events:
+        a = accounts[acct]
+        bal, day, spent = state.get(acct, (Decimal(str(a.balance)), None, Decimal(0)))
+        if ts.date() != day:
+            day, spent = ts.date(), Decimal(0)
+        amt = Decimal(str(r.amount))
+        if kind == 0:
+            bal += amt
+        else:
+            before = bal
+            if a.status != "ACTIVE":
+                out = ("REJECTED", "ACCOUNT_NOT_ACTIVE")
+            elif bal < amt:
+                out = ("REJECTED", "INSUFFICIENT_BALANCE")
+            elif spent + amt > Decimal(str(a.daily_limit)):
+                out = ("REJECTED", "DAILY_LIMIT")
+            else:
+                out = ("ACCEPTED", None)
+                spent += amt
+                if r.transaction_status == "COMPLETED":
+                    bal -= amt
+            want[tid] = (*out, before, bal)
+        state[acct] = (bal, day, spent)
+    assert got == want
