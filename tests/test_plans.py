@@ -37,3 +37,13 @@ def test_rule_plans_have_no_nested_loops(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(rules.run_large_transaction(spark, sf001))
     assert "remarks" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_trailing_windows_use_cumulative_frames_only(spark, sf001):
+    from ledgerlens.plans import patterns
+    for df in (rules.run_structuring(spark, sf001), rules.run_rapid_movement(spark, sf001),
+               patterns.run_rolling_24h_account_stats(spark, sf001)):
+        plan = _plan(df)
+        assert "RangeFrame, unboundedpreceding$(), currentrow$()" in plan
+        assert "RangeFrame, -86400000000, currentrow$()" not in plan
+        assert "RangeFrame, -7200000000, currentrow$()" not in plan
