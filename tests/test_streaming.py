@@ -124,3 +124,9 @@ def test_window_streams_equal_batch(spark, sf0001, tmp_path):
     assert spark_rows(ss) == spark_rows(want.select(*ss.columns))
     late = monitors.stream_late_rows(spark, root, out_dir=str(tmp_path / "lr"), max_files_per_trigger=1)
     assert late.agg(F.sum("rows")).first()[0] == Bank(spark, sf0001).txn_log.count()
+
+
+def test_monitoring_stream_equals_batch_on_odd_rows(spark, odd, tmp_path):
+    streamed = monitors.stream_transaction_monitoring(spark, odd, out_dir=str(tmp_path / "mon"))
+    batch = scoring.run_alert_scoring(spark, odd, out_dir=str(tmp_path / "batch"))
+    assert spark_rows(streamed) == spark_rows(batch.select(*streamed.columns))
