@@ -29,3 +29,12 @@ def test_report_matches_sql_statement(spark, sf001, job, sql):
 def test_reports_on_odd_rows(spark, odd):
     for job, sql in CASES:
         assert_matches_sql(job(spark, odd), sql, odd)
+
+
+def test_unknown_keys_give_no_rows(spark, sf001):
+    from ledgerlens.sources.tables import Bank
+    b = Bank(spark, sf001)
+    picture = reports.customer_360("no-such-customer", b.account_holder, b.bank_account, b.aml_alert, b.transactions)
+    assert picture.count() == 0
+    assert reports.transaction_lookup(b.transactions, -42).count() == 0
+    assert reports.run_transaction_lookup(spark, sf001, transaction_id=1000).count() == 1
