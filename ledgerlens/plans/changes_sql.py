@@ -88,3 +88,29 @@ SELECT d.log_id, d.table_name, d.record_id, k.field,
        json_extract_string(d.n, '$."' || k.field || '"') AS new_value, d.logged_at
 FROM k JOIN d USING (log_id)
 """
+
+CUSTOMER_REGISTRATION_SQL = """
+WITH RECURSIVE regs AS (
+  SELECT row_number() OVER (ORDER BY requested_at, request_id) AS rn, *,
+         (customer_id IS NULL OR full_name IS NULL OR email IS NULL OR pan_number IS NULL) AS missing,
+         ['id:' || upper(rtrim(customer_id)), 'email:' || upper(rtrim(email)),
+          'pan:' || upper(rtrim(pan_number))] AS keys
+  FROM manager_request WHERE action = 'REGISTER_CUSTOMER'),
+existing AS (
+  SELECT list('id:' || upper(rtrim(customer_id))) || list('email:' || upper(rtrim(email)))
+         || list('pan:' || upper(rtrim(pan_number))) AS taken
+  FROM account_holder),
+fold AS (
+  SELECT 0 AS rn, (SELECT taken FROM existing) AS taken, CAST(NULL AS VARCHAR) AS reason
+  UNION ALL
+  SELECT r.rn,
+         CASE WHEN NOT r.missing AND NOT list_has_any(f.taken, r.keys) THEN list_concat(f.taken, r.keys)
+              ELSE f.taken END,
+         CASE WHEN r.missing THEN 'MISSING_FIELDS' WHEN list_has_any(f.taken, r.keys) THEN 'DUPLICATE' END
+  FROM fold f JOIN regs r ON r.rn = f.rn + 1)
+SELECT r.request_id, CASE WHEN f.reason IS NULL THEN 'ACCEPTED' ELSE 'REJECTED' END AS outcome, f.reason,
+       r.customer_id, upper(r.pan_number) AS pan_number, coalesce(r.dob, DATE '1990-01-01') AS dob,
+       coalesce(s.branch_id, 1) AS branch_id
+FROM fold f JOIN regs r ON r.rn = f.rn
+LEFT JOIN staff s ON s.employee_id = r.employee_id
+"""
