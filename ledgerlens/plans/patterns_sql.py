@@ -81,3 +81,28 @@ FROM {DISTINCT_TXNS}
 WHERE transaction_status = 'COMPLETED' AND from_account_no IS NOT NULL AND to_account_no IS NOT NULL
 GROUP BY 1, 2
 """
+
+MULTI_HOP_FUND_TRACE_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT transaction_id AS id, from_account_no AS src, to_account_no AS dst, amount,
+         transaction_timestamp AS ts
+  FROM txn_log
+  WHERE transaction_status = 'COMPLETED' AND from_account_no IS NOT NULL AND to_account_no IS NOT NULL
+    AND from_account_no <> to_account_no),
+h AS (
+  SELECT a.id AS e, b.id AS f, b.dst AS f_dst FROM e a JOIN e b
+    ON b.src = a.dst AND b.ts > a.ts AND b.ts <= a.ts + INTERVAL 2 HOUR AND b.amount >= 0.8 * a.amount),
+p AS (
+  SELECT [id] AS chain, [src, dst] AS accts, id AS last FROM e
+  UNION ALL
+  SELECT list_append(p.chain, h.f), list_append(p.accts, h.f_dst), h.f
+  FROM p JOIN h ON h.e = p.last
+  WHERE len(p.chain) < 5 AND NOT list_contains(p.accts, h.f_dst)),
+c AS (SELECT * FROM p WHERE len(chain) >= 3)
+SELECT c.chain[1] AS start_txn_id, c.chain, CAST(len(c.chain) AS INTEGER) AS hops, c.accts[1] AS first_account,
+       c.accts[len(c.accts)] AS last_account
+FROM c
+WHERE len(c.chain) = 5 OR NOT EXISTS (
+  SELECT 1 FROM p o WHERE len(o.chain) = len(c.chain) + 1
+    AND (o.chain[1:len(c.chain)] = c.chain OR o.chain[2:len(o.chain)] = c.chain))
+"""

@@ -80,7 +80,7 @@ def test_balance_replay_guard_order(spark):
     assert 5 not in out
 
 
-def test_fund_chains_on_made_up_hops(spark):
+def test_fund_chains_on_made_up_hops(spark, tmp_path):
     # made-up transfers: a 4-hop chain 1->2->3->4->5, a branch 3->6, a return to an earlier account,
     # a hop that is too late and one that keeps too little of the money
     t0 = dt.datetime(2025, 1, 1, 9)
@@ -98,6 +98,15 @@ def test_fund_chains_on_made_up_hops(spark):
     assert got == _brute_chains([r.asDict() for r in df.collect()])
     assert (1, 2, 3, 4) in got and (1, 2, 5) in got
     assert (1, 2, 3) not in got
+    import duckdb
+
+    from ledgerlens.plans import patterns_sql
+    folder = tmp_path / "feed"
+    df.write.parquet(str(folder / "txn_log.parquet"))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW txn_log AS SELECT * FROM read_parquet('{folder}/txn_log.parquet/*.parquet')")
+    sql_chains = {tuple(int(x) for x in c) for c in con.execute(patterns_sql.MULTI_HOP_FUND_TRACE_SQL).df()["chain"]}
+    assert sql_chains == got
 
 
 def test_balance_replay_matches_per_account_brute_force(spark, sf001):
@@ -142,3 +151,10 @@ def test_balance_replay_matches_per_account_brute_force(spark, sf001):
             want[tid] = (*out, before, bal)
         state[acct] = (bal, day, spent)
     assert got == want
+
+
+def test_fund_chains_match_sql_statement(spark, sf001):
+    from ledgerlens.plans import patterns_sql
+    got = {tuple(r.chain) for r in patterns.run_multi_hop_fund_trace(spark, sf001).collect()}
+    want = {tuple(int(x) for x in c) for c in duck(sf001).execute(patterns_sql.MULTI_HOP_FUND_TRACE_SQL).df()["chain"]}
+    assert got == want
