@@ -1,23 +1,26 @@
 """A weighted backoff automaton over bytes.
 
-States are contexts of up to four bytes.  An arc carries the smoothed log10
+States are contexts of up to five bytes.  An arc carries the smoothed log10
 probability of a byte after its context; a byte without an arc follows the
 failure arc to the next shorter context and pays that arc's weight.  Smoothing
-is Witten-Bell, so the probabilities of all bytes after any state sum to one.
+is of the Witten-Bell kind: a context leaves weight to shorter ones for each
+distinct byte seen after it.  The probabilities of all bytes after any state sum
+to one.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-ORDER = 5
+ORDER = 6
+LEFT_PER_BYTE = 8  # counts left to shorter contexts for each distinct byte seen
 ROOT = 0
 LANES = 4096
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def gram_codes(stream: np.ndarray) -> np.ndarray:
-    """The five bytes that end at each byte of ``stream``; what lies before a line end inside them reads as zeros."""
+    """The ``ORDER`` bytes that end at each byte of ``stream``; what lies before a line end inside them reads as zeros."""
     padded = np.concatenate([np.zeros(ORDER - 2, np.uint8), np.full(1, 10, np.uint8), stream]).astype(np.uint64)
     n = len(stream)
     code = padded[ORDER - 1:].copy()
@@ -58,12 +61,15 @@ class Automaton:
         for n, codes in contexts.items():
             grams_n, seen = grams[n + 1]
             own = np.searchsorted(codes, grams_n >> np.uint64(8))
-            total, kinds = np.bincount(own, seen, len(codes)), np.bincount(own, minlength=len(codes))
+            total = np.bincount(own, seen, len(codes))
+            at = np.minimum(np.searchsorted(grams[n][0], codes), len(grams[n][0]) - 1)
+            without_arc = np.where(grams[n][0][at] == codes, grams[n][1][at] - total, 0)
+            left = LEFT_PER_BYTE * np.bincount(own, minlength=len(codes)) + np.maximum(without_arc, 0)
             short = grams_n & np.uint64((1 << 8 * n) - 1)
             before = lower[n - 1][1][np.searchsorted(lower[n - 1][0], short)]
-            chance = (seen + kinds[own] * before) / (total + kinds)[own]
+            chance = (seen + left[own] * before) / (total + left)[own]
             lower[n] = (grams_n, chance)
-            self.weight[base[n]:base[n] + len(codes)] = np.log10(kinds / (total + kinds))
+            self.weight[base[n]:base[n] + len(codes)] = np.log10(left / (total + left))
             self.fail[base[n]:base[n] + len(codes)] = state(codes, n - 1)
             arcs.append(((base[n] + own).astype(np.uint64) << np.uint64(8) | grams_n & np.uint64(255), chance, state(grams_n, min(n + 1, ORDER - 1))))
         keys, chance, target = map(np.concatenate, zip(*arcs, strict=True))

@@ -2,7 +2,7 @@
 
 Three passes, each over all documents:
 
-1.  Words and five-byte strings of the training documents are counted exactly.
+1.  Words and six-byte strings of the training documents are counted exactly.
 2.  Each text is read once by the automaton.  Words that make up at least one in
     ten thousand tokens, so ten thousand of them at most, are looked up there
     and then; all others go to the task that holds their counts.
@@ -47,7 +47,7 @@ def _as_texts(raw: np.ndarray, offsets: np.ndarray) -> list[bytes]:
 
 
 def count_training(texts: DataFrame, buckets: int) -> DataFrame:
-    """Blocks with the count of every word and every five-byte string."""
+    """Blocks with the count of every word and every six-byte string."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, grams = Tally(WORDS, buckets), Tally(GRAMS, buckets)
