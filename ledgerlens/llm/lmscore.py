@@ -165,7 +165,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         parts = table.to_pylist()
         keys, seen = next(((np.frombuffer(p["keys"], np.uint64), np.frombuffer(p["counts"], np.int64)) for p in parts if p["row"] < 0),
                           (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
-        out: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))]
+        out = []
         for p in parts:
             if p["row"] >= 0:
                 own, rows = np.frombuffer(p["keys"], np.uint64), np.frombuffer(p["rows"], np.int32)
@@ -173,12 +173,19 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                 times = np.where(keys[at] == own, seen[at], 0) if len(keys) else np.zeros(len(own), np.int64)
                 times = np.repeat(times, np.frombuffer(p["counts"], np.int32))
                 gain, known = np.bincount(rows, np.log10(times + 1.0)), np.bincount(rows, times > 0)
-                touched = np.flatnonzero(known)
-                out.append((p["row"] + touched, gain[touched], known[touched].astype(np.int64)))
-        row, gain, known = map(np.concatenate, zip(*out, strict=True))
-        return pa.table({"row": row, "gain": gain, "n_known": known})
-
-    found = asked.unionByName(stored).groupBy("bucket").applyInArrow(look_up, "row long, gain double, n_known long")
+                touched = np.flatnonzero(known).astype(np.int32)
+                out.append((p["row"], touched.tobytes(), gain[touched].tobytes(), known[touched].astype(np.int32).tobytes()))
+        block, *data = zip(*out, strict=True) if out else [()] * 4
+        return pa.table({"block": pa.array(block, pa.int64())} | {c: pa.array(x, pa.binary()) for c, x in zip(("rows", "gain", "n_known"), data, strict=True)})
+
+    def sum_block(table: pa.Table) -> pa.Table:
+        rows, gain, known = joined(table["rows"], np.int32), joined(table["gain"], np.float64), joined(table["n_known"], np.int32)
+        touched = np.unique(rows)
+        return pa.table({"row": table["block"][0].as_py() + touched.astype(np.int64), "gain": np.bincount(rows, gain)[touched],
+                         "n_known": np.bincount(rows, known)[touched].astype(np.int64)} if len(rows) else {"row": pa.array([], pa.int64()), "gain": pa.array([], pa.float64()), "n_known": pa.array([], pa.int64())})
+
+    answers = asked.unionByName(stored).groupBy("bucket").applyInArrow(look_up, "block long, rows binary, gain binary, n_known binary")
+    found = answers.groupBy("block").applyInArrow(sum_block, "row long, gain double, n_known long")
     parts = passed.where("bucket is null").select("row", "doc_id", "held_out", "n_tokens", "score", "gain", "n_known")
     whole = parts.unionByName(found, allowMissingColumns=True).groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
