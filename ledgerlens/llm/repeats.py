@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -29,7 +30,7 @@ from .suffixmerge import decode, front_code, merge_runs
 from .tables import read_table
 from .textscan import byte_runs, mix64, powers
 
-LENGTH, GRAM = 50, 24
+LENGTH, GRAM = 50, 20
 REACH = LENGTH - GRAM  # bytes that a string may have before its anchor
 CHUNK_BYTES = 8 << 20
 _BYTE_CODES = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -91,6 +92,34 @@ def _batch(schema: dict[str, pa.DataType], rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.values(), strict=True)], list(schema))
 
 
+def parcels(found: list[tuple[int, bytes]], buckets: int) -> pa.Table:
+    """Data for many texts, as one row for each task that will hand it on; a row per text and sender would be far more rows."""
+    keys = np.array([key for key, _ in found], np.int64)
+    part = keys % buckets
+    rows = []
+    for p in np.unique(part).tolist():
+        own = np.flatnonzero(part == p)
+        data = [found[k][1] for k in own]
+        rows.append((p, keys[own].tobytes(), np.array([len(x) for x in data], np.int32).tobytes(), b"".join(data)))
+    return pa.Table.from_batches([_batch({"part": _INT, "keys": _BYTES, "sizes": _BYTES, "data": _BYTES}, rows)])
+
+
+def by_text(sent: DataFrame, name: str) -> DataFrame:
+    """Open parcels: ``key`` and all its data, as the column ``name``."""
+
+    def gather(table: pa.Table) -> pa.Table:
+        keys, sizes = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.int64), ("sizes", np.int32)))
+        data, ends = b"".join(table["data"].to_pylist()), np.cumsum(sizes, dtype=np.int64)
+        order = np.argsort(keys, kind="stable").tolist()
+        whole: dict[int, list[bytes]] = {}
+        for k in order:
+            whole.setdefault(int(keys[k]), []).append(data[ends[k] - sizes[k]:ends[k]])
+        return pa.Table.from_batches([_batch({"key": _LONG, name: _BYTES}, [(key, b"".join(x)) for key, x in whole.items()])])
+
+    return sent.groupBy("part").applyInArrow(gather, f"key long, {name} binary")
+
+
+_PARCELS = "part int, keys binary, sizes binary, data binary"
 _LONG, _INT, _BYTES = pa.int64(), pa.int32(), pa.binary()
 _ANCHORS = {"bucket": _INT, "settled": _INT, "texts": _BYTES, "anchors": _BYTES}
 _RUNS = {"bucket": _INT, "key": _LONG, "ranges": _BYTES, "shared": _BYTES, "lengths": _BYTES, "rests": _BYTES, "before": _BYTES, "entries": _BYTES}
@@ -151,10 +180,10 @@ def shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
             slot, anchors = slot[order], anchors[order] >> np.uint64(16)
             cuts = np.flatnonzero(np.diff(slot, prepend=-1))
             rows += [(int(keys[slot[c]]), part.tobytes()) for c, part in zip(cuts, np.split(anchors, cuts[1:]) if len(cuts) else [], strict=True)]
-        return pa.Table.from_batches([_batch({"key": _LONG, "anchors": _BYTES}, rows)])
+        return parcels(rows, buckets)
 
     sent = texts.select("key", "text").mapInArrow(collect, "bucket int, settled int, texts binary, anchors binary")
-    return sent.groupBy("bucket").applyInArrow(match, "key long, anchors binary").groupBy("key").agg(F.collect_list("anchors").alias("anchors"))
+    return by_text(sent.groupBy("bucket").applyInArrow(match, _PARCELS), "anchors")
 
 
 def repeated_strings(texts: DataFrame, buckets: int) -> DataFrame:
@@ -168,7 +197,7 @@ def repeated_strings(texts: DataFrame, buckets: int) -> DataFrame:
             for low, high, raw, offsets in byte_runs(batch.column("text")):
                 start, place, grams = anchored(raw, offsets)
                 text = np.searchsorted(offsets, start, "right") - 1
-                wanted = [np.frombuffer(b"".join(a), np.uint64) | np.uint64(k << 48) for k, a in enumerate(known[low:high])]
+                wanted = [np.frombuffer(a, np.uint64) | np.uint64(k << 48) for k, a in enumerate(known[low:high])]
                 mine = grams[place] >> np.uint64(16) | text.astype(np.uint64) << np.uint64(48)
                 hit = np.isin(mine, np.concatenate(wanted))
                 start, place, text = start[hit], place[hit], text[hit]
@@ -181,7 +210,8 @@ def repeated_strings(texts: DataFrame, buckets: int) -> DataFrame:
             yield _settle_chunk(parts, buckets)
 
     schema = "bucket int, key long, ranges binary, shared binary, lengths binary, rests binary, before binary, entries binary"
-    return texts.mapInArrow(sort_runs, schema).groupBy("bucket").applyInArrow(_merge_bucket, "key long, ranges binary")
+    merged = texts.mapInArrow(sort_runs, schema).groupBy("bucket").applyInArrow(lambda table: parcels(_merge_bucket(table), buckets), _PARCELS)
+    return by_text(merged, "ranges")
 
 
 def _settle_chunk(parts: list[tuple], buckets: int) -> pa.RecordBatch:
@@ -202,12 +232,13 @@ def _settle_chunk(parts: list[tuple], buckets: int) -> pa.RecordBatch:
         first, last = first[needed], last[needed]
         at, own = place[first], text[first]
         padded = np.concatenate([np.zeros(REACH, np.uint8), raw, np.zeros(LENGTH, np.uint8)])
+        low, high = at - start[last], at - start[first]  # the strings start so many bytes before the anchor
         suffixes.append(padded[at[:, None] + REACH + np.arange(LENGTH)])
-        before.append(padded[at[:, None] + np.arange(REACH)])
-        lengths.append(np.minimum(LENGTH, offsets[own + 1] - at).astype(np.uint8))
+        before.append(np.where(np.arange(REACH) >= REACH - high[:, None], padded[at[:, None] + np.arange(REACH)], 0).astype(np.uint8))
+        lengths.append((LENGTH - low).astype(np.uint8))
         entry = np.zeros(len(at), _ENTRY)
         entry["doc"], entry["key"], entry["place"] = ids[own], names[own], at - offsets[own]
-        entry["low"], entry["high"] = at - start[last], at - start[first]
+        entry["low"], entry["high"] = low, high
         entries.append(entry)
         grams.append(gram[first])
     if suffixes:
@@ -220,21 +251,32 @@ def _settle_chunk(parts: list[tuple], buckets: int) -> pa.RecordBatch:
             if y > x:
                 run = order[x:y]
                 shared, rests = front_code(suffixes[run], lengths[run])
-                rows.append((b, None, None, shared.tobytes(), lengths[run].tobytes(), rests.tobytes(), before[run].tobytes(), entries[run].tobytes()))
+                by_column = b"".join(entries[name][run].tobytes() for name in _ENTRY.names)
+                parts_of_run = (shared.tobytes(), lengths[run].tobytes(), rests.tobytes(), before[run].tobytes(), by_column)
+                rows.append((b, None, None, *map(zstandard.compress, parts_of_run)))
     return _batch(_RUNS, rows)
 
 
-def _merge_bucket(table: pa.Table) -> pa.Table:
+def _entries(data: bytes, count: int) -> np.ndarray:
+    """Entries that were stored column by column."""
+    out, at = np.empty(count, _ENTRY), 0
+    for name in _ENTRY.names:
+        out[name] = np.frombuffer(data, _ENTRY[name], count, at)
+        at += count * _ENTRY[name].itemsize
+    return out
+
+
+def _merge_bucket(table: pa.Table) -> list[tuple[int, bytes]]:
     """Merge the runs of one bucket and find the strings that a smaller document has."""
     parts = table.to_pylist()
     out = [(p["key"], p["ranges"]) for p in parts if p["ranges"] is not None]
-    runs = [p for p in parts if p["ranges"] is None]
+    runs = [{c: zstandard.decompress(p[c]) for c in ("shared", "lengths", "rests", "before", "entries")} for p in parts if p["ranges"] is None]
     if runs:
         merged = np.fromiter((x for pair in merge_runs([decode(p["shared"], p["lengths"], p["rests"]) for p in runs]) for x in pair), np.int64).reshape(-1, 2)
         begin = np.cumsum([0, *(len(p["shared"]) for p in runs)])
         order = np.empty(len(merged), np.int64)
         order[np.argsort(merged[:, 0], kind="stable")] = np.arange(begin[-1])  # a run's strings leave it in their order
-        entries = np.frombuffer(b"".join(p["entries"] for p in runs), _ENTRY)[order]
+        entries = np.concatenate([_entries(p["entries"], len(p["shared"])) for p in runs])[order]
         before = np.frombuffer(b"".join(p["before"] for p in runs), np.uint8).reshape(-1, REACH)[order]
         keys, row = np.unique(entries["key"], return_inverse=True)
         tail = np.zeros(len(entries), np.uint64)
@@ -248,7 +290,7 @@ def _merge_bucket(table: pa.Table) -> pa.Table:
             rows.append(row[lost])
             starts.append(entries["place"][lost] - back)
         out += _spans(keys, np.concatenate(rows), np.concatenate(starts))
-    return pa.Table.from_batches([_batch({"key": _LONG, "ranges": _BYTES}, out)])
+    return out
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -265,7 +307,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     number = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
     texts = docs.select(F.xxhash64(number, text).alias("key"), number.alias("doc_id"), text.alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row"))
     marked = texts.join(shared_anchors(texts, buckets).hint("merge"), "key", "left").where("anchors is not null")
-    found = repeated_strings(marked, buckets).groupBy("key").agg(F.collect_list("ranges").alias("ranges"))
+    found = repeated_strings(marked, buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -274,7 +316,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 kept = raw = text.encode()
                 removed = spans = 0
                 if ranges:
-                    first, last = np.frombuffer(b"".join(ranges), np.int32).reshape(-1, 2).T
+                    first, last = np.frombuffer(ranges, np.int32).reshape(-1, 2).T
                     depth = np.bincount(first, minlength=len(raw) + 1) - np.bincount(last + LENGTH, minlength=len(raw) + 1)
                     gone = np.cumsum(depth)[:-1] > 0
                     removed, spans = int(gone.sum()), int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
@@ -283,7 +325,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             done = _batch({"n_bytes": _LONG, "n_removed": _LONG, "n_spans": _LONG, "kept_text": pa.string(), "kept_sha256": pa.string()}, rows)
             yield pa.RecordBatch.from_arrays([batch.column("row"), *done.columns], ["row", *done.schema.names])
 
-    joined = texts.join(found.hint("merge"), "key", "left").select("text", "ranges", "row")
+    joined = texts.join(found.hint("merge"), "key", "left")  # reads every column, so that the shuffle of the texts serves both joins
     schema = StructType([joined.schema["row"], *(StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")),
                          StructField("kept_text", StringType()), StructField("kept_sha256", StringType())])
     return joined.mapInArrow(cut, schema).select(F.col(f"row.`{id_col}`").cast("long").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_text", "kept_sha256", "row")
