@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from .keycounts import bucket_bounds
+from .keycounts import bucket_bounds, joined
 from .suffixmerge import decode, front_code, merge_runs
 from .tables import read_table
 from .textscan import byte_runs, mix64, powers
@@ -64,17 +64,15 @@ def anchored(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, (least[starts] & _PLACE).astype(np.int64), grams
 
 
-def _spans(keys: np.ndarray, row: np.ndarray, start: np.ndarray) -> list[tuple[int, bytes]]:
-    """Per text, the ranges ``(first, last)`` of consecutive string starts, as 32-bit numbers."""
+def _spans(keys: np.ndarray, row: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges ``(first, last)`` of consecutive string starts as pairs of 32-bit numbers, each with its text's key."""
     if not len(row):
-        return []
-    joined = np.unique(row.astype(np.int64) << 32 | start)
-    opens = np.flatnonzero(np.diff(joined, prepend=-2) != 1)
-    first, last = joined[opens], joined[np.append(opens[1:], len(joined)) - 1]
-    owner = first >> 32
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    places = np.unique(row.astype(np.int64) << 32 | start)
+    opens = np.flatnonzero(np.diff(places, prepend=-2) != 1)
+    first, last = places[opens], places[np.append(opens[1:], len(places)) - 1]
     ranges = (np.stack([first, last], axis=1) & 0x7FFFFFFF).astype(np.int32)
-    cuts = np.flatnonzero(np.diff(owner, prepend=-1))
-    return [(int(keys[owner[c]]), part.tobytes()) for c, part in zip(cuts, np.split(ranges, cuts[1:]), strict=True)]
+    return keys[first >> 32], ranges.view(np.uint64).reshape(-1)
 
 
 def _beaten(group: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -92,37 +90,33 @@ def _batch(schema: dict[str, pa.DataType], rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.values(), strict=True)], list(schema))
 
 
-def parcels(found: list[tuple[int, bytes]], buckets: int) -> pa.Table:
-    """Data for many texts, as one row for each task that will hand it on; a row per text and sender would be far more rows."""
-    keys = np.array([key for key, _ in found], np.int64)
+def parcels(keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.Table:
+    """64-bit values for texts, as one row for each task that will hand them on; a row per text and sender would be far more rows."""
     part = keys % buckets
-    rows = []
-    for p in np.unique(part).tolist():
-        own = np.flatnonzero(part == p)
-        data = [found[k][1] for k in own]
-        rows.append((p, keys[own].tobytes(), np.array([len(x) for x in data], np.int32).tobytes(), b"".join(data)))
-    return pa.Table.from_batches([_batch({"part": _INT, "keys": _BYTES, "sizes": _BYTES, "data": _BYTES}, rows)])
+    order = np.lexsort((keys, part))
+    cuts = np.searchsorted(part[order], np.arange(buckets + 1))
+    rows = [(p, keys[order[x:y]].tobytes(), values[order[x:y]].tobytes()) for p, (x, y) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if y > x]
+    return pa.Table.from_batches([_batch({"part": _INT, "keys": _BYTES, "data": _BYTES}, rows)])
 
 
 def by_text(sent: DataFrame, name: str) -> DataFrame:
-    """Open parcels: ``key`` and all its data, as the column ``name``."""
+    """Open parcels: ``key`` and all its values, as the binary column ``name``."""
 
     def gather(table: pa.Table) -> pa.Table:
-        keys, sizes = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.int64), ("sizes", np.int32)))
-        data, ends = b"".join(table["data"].to_pylist()), np.cumsum(sizes, dtype=np.int64)
-        order = np.argsort(keys, kind="stable").tolist()
-        whole: dict[int, list[bytes]] = {}
-        for k in order:
-            whole.setdefault(int(keys[k]), []).append(data[ends[k] - sizes[k]:ends[k]])
-        return pa.Table.from_batches([_batch({"key": _LONG, name: _BYTES}, [(key, b"".join(x)) for key, x in whole.items()])])
+        keys, data = (joined(table[c], t) for c, t in (("keys", np.int64), ("data", np.uint64)))
+        order = np.argsort(keys, kind="stable")
+        keys, data = keys[order], data[order].tobytes()
+        cuts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+        ends = np.append(cuts[1:], len(keys))
+        return pa.table({"key": keys[cuts], name: pa.array([data[8 * x:8 * y] for x, y in zip(cuts.tolist(), ends.tolist(), strict=True)], _BYTES)})
 
     return sent.groupBy("part").applyInArrow(gather, f"key long, {name} binary")
 
 
-_PARCELS = "part int, keys binary, sizes binary, data binary"
+_PARCELS = "part int, keys binary, data binary"
 _LONG, _INT, _BYTES = pa.int64(), pa.int32(), pa.binary()
 _ANCHORS = {"bucket": _INT, "settled": _INT, "texts": _BYTES, "anchors": _BYTES}
-_RUNS = {"bucket": _INT, "key": _LONG, "ranges": _BYTES, "shared": _BYTES, "lengths": _BYTES, "rests": _BYTES, "before": _BYTES, "entries": _BYTES}
+_RUNS = {"bucket": _INT, "keys": _BYTES, "ranges": _BYTES, "shared": _BYTES, "lengths": _BYTES, "rests": _BYTES, "before": _BYTES, "entries": _BYTES}
 _ENTRY = np.dtype([("doc", "<i8"), ("key", "<i8"), ("place", "<i4"), ("low", "u1"), ("high", "u1")])
 
 
@@ -171,16 +165,12 @@ def shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
         own = [a >> np.uint64(16) for s, _, a in parts if not s]
         known, times = np.unique(np.concatenate(own or [np.zeros(0, np.uint64)]), return_counts=True)
         known = known[times > 1]
-        rows = []
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
         for settled, keys, anchors in parts:
             if not settled:
                 anchors = anchors[np.isin(anchors >> np.uint64(16), known)]
-            slot = (anchors & np.uint64(0xFFFF)).astype(np.int64)
-            order = np.argsort(slot, kind="stable")
-            slot, anchors = slot[order], anchors[order] >> np.uint64(16)
-            cuts = np.flatnonzero(np.diff(slot, prepend=-1))
-            rows += [(int(keys[slot[c]]), part.tobytes()) for c, part in zip(cuts, np.split(anchors, cuts[1:]) if len(cuts) else [], strict=True)]
-        return parcels(rows, buckets)
+            out.append((keys[(anchors & np.uint64(0xFFFF)).astype(np.int64)], anchors >> np.uint64(16)))
+        return parcels(*map(np.concatenate, zip(*out, strict=True)), buckets)
 
     sent = texts.select("key", "text").mapInArrow(collect, "bucket int, settled int, texts binary, anchors binary")
     return by_text(sent.groupBy("bucket").applyInArrow(match, _PARCELS), "anchors")
@@ -209,8 +199,8 @@ def repeated_strings(texts: DataFrame, buckets: int) -> DataFrame:
         if parts:
             yield _settle_chunk(parts, buckets)
 
-    schema = "bucket int, key long, ranges binary, shared binary, lengths binary, rests binary, before binary, entries binary"
-    merged = texts.mapInArrow(sort_runs, schema).groupBy("bucket").applyInArrow(lambda table: parcels(_merge_bucket(table), buckets), _PARCELS)
+    schema = "bucket int, keys binary, ranges binary, shared binary, lengths binary, rests binary, before binary, entries binary"
+    merged = texts.mapInArrow(sort_runs, schema).groupBy("bucket").applyInArrow(lambda table: parcels(*_merge_bucket(table), buckets), _PARCELS)
     return by_text(merged, "ranges")
 
 
@@ -218,12 +208,12 @@ def _settle_chunk(parts: list[tuple], buckets: int) -> pa.RecordBatch:
     """Repeats among the texts of a chunk, and front-coded runs of the anchors with a string that is first here."""
     doc = np.concatenate([ids[text] for _, ids, _, _, _, _, text, _, _ in parts])
     beaten = _beaten(np.concatenate([p[7] for p in parts]), doc)
-    rows, suffixes, lengths, before, entries, grams = [], [], [], [], [], []
+    rows, spans, suffixes, lengths, before, entries, grams = [], [], [], [], [], [], []
     done = 0
     for names, ids, raw, offsets, start, place, text, _, gram in parts:
         lost = beaten[done:done + len(start)]
         done += len(start)
-        rows += [(int(key) % buckets, key, ranges, *[None] * 5) for key, ranges in _spans(names, text[lost], start[lost] - offsets[text[lost]])]
+        spans.append(_spans(names, text[lost], start[lost] - offsets[text[lost]]))
         first = np.flatnonzero(np.diff(place, prepend=-1))
         if not len(first):
             continue
@@ -241,6 +231,9 @@ def _settle_chunk(parts: list[tuple], buckets: int) -> pa.RecordBatch:
         entry["low"], entry["high"] = low, high
         entries.append(entry)
         grams.append(gram[first])
+    keys, ranges = map(np.concatenate, zip(*spans, strict=True))
+    if len(keys):
+        rows.append((int(keys[0]) % buckets, keys.tobytes(), ranges.tobytes(), *[None] * 5))
     if suffixes:
         suffixes, lengths, before, entries, grams = map(np.concatenate, (suffixes, lengths, before, entries, grams))
         suffixes[np.arange(LENGTH) >= lengths[:, None]] = 0
@@ -266,10 +259,10 @@ def _entries(data: bytes, count: int) -> np.ndarray:
     return out
 
 
-def _merge_bucket(table: pa.Table) -> list[tuple[int, bytes]]:
+def _merge_bucket(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Merge the runs of one bucket and find the strings that a smaller document has."""
     parts = table.to_pylist()
-    out = [(p["key"], p["ranges"]) for p in parts if p["ranges"] is not None]
+    out = [(np.frombuffer(p["keys"] or b"", np.int64), np.frombuffer(p["ranges"] or b"", np.uint64)) for p in parts]
     runs = [{c: zstandard.decompress(p[c]) for c in ("shared", "lengths", "rests", "before", "entries")} for p in parts if p["ranges"] is None]
     if runs:
         merged = np.fromiter((x for pair in merge_runs([decode(p["shared"], p["lengths"], p["rests"]) for p in runs]) for x in pair), np.int64).reshape(-1, 2)
@@ -289,8 +282,9 @@ def _merge_bucket(table: pa.Table) -> list[tuple[int, bytes]]:
             lost = has[_beaten(mix64(tail[has] + mix64(alike[has])), entries["doc"][has])]
             rows.append(row[lost])
             starts.append(entries["place"][lost] - back)
-        out += _spans(keys, np.concatenate(rows), np.concatenate(starts))
-    return out
+        out.append(_spans(keys, np.concatenate(rows), np.concatenate(starts)))
+    keys, ranges = zip(*out, strict=True)
+    return np.concatenate(keys), np.concatenate(ranges)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -325,10 +319,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             done = _batch({"n_bytes": _LONG, "n_removed": _LONG, "n_spans": _LONG, "kept_text": pa.string(), "kept_sha256": pa.string()}, rows)
             yield pa.RecordBatch.from_arrays([batch.column("row"), *done.columns], ["row", *done.schema.names])
 
-    joined = texts.join(found.hint("merge"), "key", "left")  # reads every column, so that the shuffle of the texts serves both joins
-    schema = StructType([joined.schema["row"], *(StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")),
+    cuttable = texts.join(found.hint("merge"), "key", "left")  # reads every column, so that the shuffle of the texts serves both joins
+    schema = StructType([cuttable.schema["row"], *(StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")),
                          StructField("kept_text", StringType()), StructField("kept_sha256", StringType())])
-    return joined.mapInArrow(cut, schema).select(F.col(f"row.`{id_col}`").cast("long").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_text", "kept_sha256", "row")
+    return cuttable.mapInArrow(cut, schema).select(F.col(f"row.`{id_col}`").cast("long").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_text", "kept_sha256", "row")
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
