@@ -66,7 +66,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     part = F.size(F.filter(F.array(*map(F.lit, sorted(set(bounds)))).cast("array<bigint>"), lambda b: b < key))
     tops = sorted(map(tuple, docs.groupBy(part.alias("part")).agg(F.max(key)).collect()))
     follows = dict(zip([top for _, top in tops], [*(p for p, _ in tops[1:]), *(p for p, _ in tops[:1])], strict=True))
-    also = F.create_map(*[F.lit(x) for pair in follows.items() for x in pair])[key] if follows else F.lit(None).cast("int")
+    also = F.try_element_at(F.create_map(*[F.lit(x) for top, to in follows.items() for x in (top, to)]), key) if follows else F.lit(None).cast("int")
     places = F.array(F.struct(part.alias("part"), F.lit(0).alias("lent")), F.struct(also.alias("part"), F.lit(1).alias("lent")))
     dealt = docs.withColumn("place", F.explode(F.filter(places, lambda p: p["part"].isNotNull())))
     order = Window.partitionBy("place.part").orderBy("place.lent", key.desc(), "text")
