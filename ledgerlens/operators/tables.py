@@ -23,7 +23,9 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         df = reader.parquet(path)
         df.schema  # resolve now so a missing path fails here
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -63,6 +65,8 @@ def upsert(spark: SparkSession, new: DataFrame, path: str, keys: list[str],
     when it is not partitioned).  Re-running with the same ``new`` rows
     leaves the table unchanged.
     """
+    checkpoint_dir(spark)
+    new = new.checkpoint(eager=True)
     existing = read_if_exists(spark, path, new.schema)
     if existing is None:
         if partition_by:
@@ -76,7 +80,6 @@ def upsert(spark: SparkSession, new: DataFrame, path: str, keys: list[str],
             existing = existing.join(touched, partition_by, "left_semi")
         kept = existing.join(new.select(*keys), keys, "left_anti")
         merged = kept.unionByName(new.select(*existing.columns))
-    checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
     if partition_by:
         replace_partitions(merged, path, partition_by)

@@ -62,7 +62,8 @@ def trailing_sums(
     ``bucket_us`` defaults to four frames.
     """
     bucket_us = bucket_us or 4 * frame_us
-    staged = _bucketed(df, ts_us, frame_us, bucket_us)
+    # Without this, rows that a join has left together by key alone would stay so, a busy key in one task.
+    staged = _bucketed(df, ts_us, frame_us, bucket_us).repartition(*keys, "_wb")
     order = Window.partitionBy(*keys, "_wb").orderBy(F.col(ts_us))
     upto = order.rangeBetween(Window.unboundedPreceding, 0)
     before = order.rangeBetween(Window.unboundedPreceding, -(frame_us + 1))
@@ -171,7 +172,7 @@ def latest_prior(
     equal-time rows as they need.
     """
     base = df.withColumn("_lp_flag", F.coalesce(flag, F.lit(False))).withColumn(
-        "_lp_b", F.expr(f"(`{ts_us}` - pmod(`{ts_us}`, {bucket_us})) div {bucket_us}"))
+        "_lp_b", F.expr(f"(`{ts_us}` - pmod(`{ts_us}`, {bucket_us})) div {bucket_us}")).repartition(*keys, "_lp_b")
     flagged_ts = F.when(F.col("_lp_flag"), F.col(ts_us))
     order = Window.partitionBy(*keys, "_lp_b").orderBy(F.col(ts_us))
     staged = base.select(

@@ -75,7 +75,7 @@ def daily_limit_check(requests: DataFrame, accounts: DataFrame, txns: DataFrame)
                              F.lit(None).cast("decimal(15,2)").alias("daily_limit"))
     w = Window.partitionBy("acct", "day").orderBy("ts_us", "kind", "ev_id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = req_events.unionByName(txn_events).withColumn(
+    merged = req_events.unionByName(txn_events).repartition("acct", "day").withColumn(
         "spent_today", F.coalesce(F.sum("spend").over(w), F.lit(0)).cast("decimal(25,2)"))
     out = merged.filter(F.col("kind") == 1)
     return out.select(

@@ -386,20 +386,13 @@ def customer_risk_updates(structuring: DataFrame, customers: DataFrame) -> DataF
 
 # Sentence templates of the alert descriptions, one per rule ({} are filled in order).
 DESCRIPTION_TEMPLATES = {
-    ("LARGE_TRANSACTION", "CRITICAL"): "Transfer of ₹{} from account {} was BLOCKED — exceeds the ₹50,00,000 "
-                                       "critical limit. Immediate review needed.",
-    ("LARGE_TRANSACTION", "HIGH"): "Account {} transferred ₹{} — above the ₹10,00,000 reporting threshold. "
-                                   "Please review.",
-    ("STRUCTURING", "CRITICAL"): "Account {} made {} transactions totaling ₹{} in 24 hours, each kept below "
-                                 "₹10,00,000 — possible structuring to avoid detection.",
-    ("VELOCITY_SPIKE", "HIGH"): "Customer {} made a ₹{} transfer — {}x above their usual average of ₹{}. "
-                                "Possible account compromise or unusual activity.",
-    ("RAPID_MOVEMENT", "CRITICAL"): "Account {} received ₹{} and moved out {}% within 2 hours — classic "
-                                    "layering pattern to hide money origin.",
-    ("DORMANT_ACTIVATED", "HIGH"): "Account {} was inactive for {} days and just transacted ₹{}. Possible "
-                                   "account takeover or mule account.",
-    ("BLACKLIST_MATCH", "CRITICAL"): "Transaction BLOCKED — PAN {} is on the AML watchlist. Immediate "
-                                     "investigation required.",
+    ("LARGE_TRANSACTION", "CRITICAL"): "₹{} from account {}: stopped, since single transfers of ₹50,00,000 or more need clearance.",
+    ("LARGE_TRANSACTION", "HIGH"): "Account {} sent ₹{} at once; ₹10,00,000 or more must be reported.",
+    ("STRUCTURING", "CRITICAL"): "Account {}: {} transfers within a day add up to ₹{}, though none reaches ₹10,00,000.",
+    ("VELOCITY_SPIKE", "HIGH"): "Customer {} sent ₹{}, {} standard deviations over a mean of ₹{}.",
+    ("RAPID_MOVEMENT", "CRITICAL"): "Account {} took in ₹{} in two hours and passed on {}% of it.",
+    ("DORMANT_ACTIVATED", "HIGH"): "Account {}: first activity after {} days, a transfer of ₹{}.",
+    ("BLACKLIST_MATCH", "CRITICAL"): "PAN {} is on the watch-list; the transfer was stopped.",
 }
 
 

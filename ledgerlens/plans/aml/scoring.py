@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ...operators.tables import overwrite_table, upsert
+from ...operators.tables import overwrite_table
 from ...session import checkpoint_dir, default_output
 from ...sources.tables import Bank
 from .rules import ALERT_COLUMNS, AmlRun, account_touches, customer_risk_updates
@@ -29,8 +29,11 @@ from .rules import ALERT_COLUMNS, AmlRun, account_touches, customer_risk_updates
 def score_and_write(run: AmlRun, out_dir: str) -> DataFrame:
     spark = run.screened.sparkSession
     alerts = run.described_alerts().withColumn("alert_month", F.date_format("alert_ts", "yyyy-MM"))
-    merged = upsert(spark, alerts, out_dir + "/alerts", ["alert_id"], partition_by=["alert_month"])
-    structuring = merged.filter(F.col("alert_type") == "STRUCTURING")
+    # The run judges the whole feed, so alerts that no longer hold must go.
+    checkpoint_dir(spark)
+    alerts = alerts.checkpoint(eager=True)
+    overwrite_table(alerts, out_dir + "/alerts", ["alert_month"])
+    structuring = alerts.filter(F.col("alert_type") == "STRUCTURING")
     overwrite_table(run.effective_status(), out_dir + "/effective_status")
     overwrite_table(run.suspensions(), out_dir + "/account_status")
     overwrite_table(customer_risk_updates(structuring, run.customers), out_dir + "/customer_risk")

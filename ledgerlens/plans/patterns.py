@@ -52,7 +52,8 @@ def running_daily_outflow(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     account-day.
     """
     sent = txns.join(accounts.select(F.col("account_no").alias("from_account_no"), "daily_limit"), "from_account_no")
-    w = (Window.partitionBy("from_account_no", F.to_date("transaction_timestamp"))
+    sent = sent.withColumn("_day", F.to_date("transaction_timestamp")).repartition("from_account_no", "_day")
+    w = (Window.partitionBy("from_account_no", "_day")
          .orderBy("transaction_timestamp", "transaction_id").rowsBetween(Window.unboundedPreceding, -1))
     spent = F.coalesce(F.sum(F.when(is_live("transaction_status"), F.col("amount"))).over(w), F.lit(0))
     return sent.select(

@@ -80,9 +80,12 @@ def spark_rows(sdf, cols=None):
 
 
 def assert_matches_sql(sdf, sql: str, base_dir: str, cols: list[str] | None = None,
-                       max_report: int = 5) -> int:
+                       max_report: int = 5, tables: dict | None = None) -> int:
     """Assert both sides hold the same multiset of rows; returns the row count."""
-    expected = duck(base_dir).execute(sql).df()
+    con = duck(base_dir)
+    for name, table in (tables or {}).items():
+        con.register(name, table.toArrow())
+    expected = con.execute(sql).df()
     cols = cols or list(sdf.columns)
     assert sorted(expected.columns) == sorted(cols) or set(cols) <= set(expected.columns), (
         f"columns differ: spark {cols} sql {list(expected.columns)}")

@@ -23,7 +23,7 @@ def test_descriptions_are_filled(spark, sf001):
     described = rules.run_alert_descriptions(spark, sf001)
     assert described.filter(F.col("description").isNull()).count() == 0
     high = described.filter((F.col("alert_type") == "LARGE_TRANSACTION") & (F.col("severity") == "HIGH")).first()
-    assert high.description.startswith(f"Account {high.account_no} transferred ₹")
+    assert high.description.startswith(f"Account {high.account_no} sent ₹")
     assert "," in high.description.split("₹")[1]
 
 
