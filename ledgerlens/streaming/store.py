@@ -10,22 +10,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from ..functions.columns import event_micros
 from ..operators.tables import read_if_exists, replace_partitions
+from ..sources.schemas import SCHEMAS
 
-FINAL_BATCH = 2**62  # batch id used for the final flush of a finished replay
+FINAL_BATCH = 2**62  # greater than the id of any batch
 
 
 class FeedStore:
     """Distinct transactions seen by a stream, partitioned by (batch_id, txn_date)."""
 
+    SCHEMA = StructType([*SCHEMAS["txn_log"], StructField("batch_id", LongType()), StructField("txn_date", DateType())])
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
     def read(self, before_batch: int | None = None) -> DataFrame | None:
-        df = read_if_exists(self.spark, self.path)
+        df = read_if_exists(self.spark, self.path, self.SCHEMA)
         if df is not None and before_batch is not None:
             df = df.filter(F.col("batch_id") < before_batch)
         return df
@@ -48,33 +52,43 @@ class FeedStore:
         df = self.read()
         if df is None:
             return None
+        day = F.col("txn_date")
         if lo_us is not None:
-            df = df.filter(F.col("transaction_timestamp") >= F.timestamp_micros(F.lit(lo_us)))
+            df = df.filter(day >= F.to_date(F.timestamp_micros(F.lit(lo_us)))).filter(
+                F.col("transaction_timestamp") >= F.timestamp_micros(F.lit(lo_us)))
         if hi_us is not None:
-            df = df.filter(F.col("transaction_timestamp") <= F.timestamp_micros(F.lit(hi_us)))
+            df = df.filter(day <= F.to_date(F.timestamp_micros(F.lit(hi_us)))).filter(
+                F.col("transaction_timestamp") <= F.timestamp_micros(F.lit(hi_us)))
         return df.drop("batch_id", "txn_date")
 
 
 class Progress:
-    """Per batch: the greatest event time seen so far and the judged frontier (microseconds)."""
+    """Per batch, in microseconds: where the slice of event time it judged begins (if it judged one) and the frontier."""
+
+    SCHEMA = "batch_id long, from_us long, frontier_us long"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def before(self, batch_id: int) -> tuple[int | None, int | None]:
-        df = read_if_exists(self.spark, self.path)
-        if df is None:
-            return None, None
-        row = df.filter(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
-        return (row[0]["max_us"], row[0]["frontier_us"]) if row else (None, None)
+    def before_batch(self, batch_id: int) -> DataFrame:
+        """The rows of earlier batches."""
+        df = read_if_exists(self.spark, self.path, self.SCHEMA)
+        return (self.spark.createDataFrame([], self.SCHEMA) if df is None else df).filter(F.col("batch_id") < batch_id)
 
-    def write(self, batch_id: int, max_us: int | None, frontier_us: int | None) -> None:
-        df = self.spark.createDataFrame([(batch_id, max_us, frontier_us)],
-                                        "batch_id long, max_us long, frontier_us long")
+    def frontier(self, batch_id: int) -> int | None:
+        """The frontier that earlier batches have reached."""
+        return self.before_batch(batch_id).agg(F.max("frontier_us")).first()[0]
+
+    def write(self, batch_id: int, from_us: int | None, frontier_us: int | None) -> None:
+        df = self.spark.createDataFrame([(batch_id, from_us, frontier_us)], self.SCHEMA)
         replace_partitions(df, self.path, ["batch_id"])
 
 
-def max_event_us(df: DataFrame) -> int | None:
-    """Greatest event time of a (small, per-batch) DataFrame in microseconds."""
-    return df.agg(F.max(event_micros("transaction_timestamp"))).first()[0]
+def event_range_us(df: DataFrame) -> tuple[int | None, int | None]:
+    """Smallest event time and greatest event time up to now, in microseconds.
+
+    A row dated in the future has a wrong clock and must not move a frontier.
+    """
+    at = event_micros("transaction_timestamp")
+    return tuple(df.agg(F.min(at), F.max(F.when(F.col("transaction_timestamp") <= F.current_timestamp(), at))).first())

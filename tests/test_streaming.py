@@ -1,12 +1,12 @@
 import os
-import shutil
 
 import pyarrow.parquet as pq
-import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import changes, summaries
 from ledgerlens.plans.aml import rules
 from ledgerlens.plans.aml import scoring
+from ledgerlens.sources.tables import Bank
 from ledgerlens.streaming import monitors
 
 from .oracle import spark_rows
@@ -47,10 +47,34 @@ def _release(pending):
         os.utime(path, (1_000_000 + i, 1_000_000 + i))
 
 
-@pytest.fixture(scope="module")
-def staged(sf0001, tmp_path_factory):
-    root = tmp_path_factory.mktemp("feed")
-    return str(root), _stage(sf0001, str(root), parts=4, first=2)
+def _rule_streams(spark, tables):
+    """Each alert stream with the rows that the whole-table rules give."""
+    bank = Bank(spark, tables)
+    run = rules.AmlRun(bank.transactions, bank.bank_account, bank.account_holder, bank.watchlist, bank.behavior_profile)
+    unpriced = run.blacklist().withColumn("amount", F.lit(None).cast("decimal(15,2)"))
+    return [(monitors.stream_structuring_dormant, [run.structuring(), run.dormant()]),
+            (monitors.stream_rapid_movement, [run.rapid()]),
+            (monitors.stream_large_and_blacklist, [run.large(), unpriced]),
+            (monitors.stream_velocity, [run.velocity()])]
+
+
+def _same_rows(got, parts):
+    want = parts[0].select(*got.columns)
+    for part in parts[1:]:
+        want = want.unionByName(part.select(*got.columns))
+    assert spark_rows(got) == spark_rows(want)
+
+
+def test_rule_streams_called_on_half_the_feed_and_then_on_all_equal_batch(spark, sf0001, tmp_path):
+    root = str(tmp_path / "feed")
+    os.makedirs(root)
+    pending = _stage(sf0001, root, parts=4, first=2)
+    streams = _rule_streams(spark, sf0001)
+    for stream, _ in streams:
+        stream(spark, root, out_dir=str(tmp_path / stream.__name__)).count()
+    _release(pending)
+    for stream, want in streams:
+        _same_rows(stream(spark, root, out_dir=str(tmp_path / stream.__name__)), want)
 
 
 def test_monitoring_stream_survives_restart_and_equals_batch(spark, sf0001, tmp_path):
@@ -58,33 +82,18 @@ def test_monitoring_stream_survives_restart_and_equals_batch(spark, sf0001, tmp_
     os.makedirs(root)
     pending = _stage(sf0001, root, parts=4, first=2)
     out = str(tmp_path / "mon")
-    monitors.stream_transaction_monitoring(spark, root, out_dir=out, max_files_per_trigger=1, finish=False)
+    monitors.stream_transaction_monitoring(spark, root, out_dir=out, max_files_per_trigger=1).count()
     _release(pending)
     streamed = monitors.stream_transaction_monitoring(spark, root, out_dir=out, max_files_per_trigger=1)
-    batch = scoring.run_alert_scoring(spark, sf0001, out_dir=str(tmp_path / "batch"))
-    assert spark_rows(streamed) == spark_rows(batch.select(*streamed.columns))
-    assert streamed.count() == streamed.select("alert_id").distinct().count()
+    _same_rows(streamed, [scoring.run_alert_scoring(spark, sf0001, out_dir=str(tmp_path / "batch"))])
 
 
-def test_rule_streams_equal_batch(spark, sf0001, tmp_path):
+def test_rule_streams_judge_rows_that_come_in_any_order(spark, odd, tmp_path):
     root = str(tmp_path / "feed")
     os.makedirs(root)
-    _release(_stage(sf0001, root, parts=3, first=0))
-    run = rules.AmlRun(*[getattr(__import__("ledgerlens.sources.tables", fromlist=["Bank"]).Bank(spark, sf0001), n)
-                         for n in ("transactions", "bank_account", "account_holder", "watchlist",
-                                   "behavior_profile")])
-    sd = monitors.stream_structuring_dormant(spark, root, out_dir=str(tmp_path / "sd"), max_files_per_trigger=1)
-    want = run.structuring().select(*sd.columns).unionByName(run.dormant().select(*sd.columns))
-    assert spark_rows(sd) == spark_rows(want)
-    rm = monitors.stream_rapid_movement(spark, root, out_dir=str(tmp_path / "rm"), max_files_per_trigger=1)
-    assert spark_rows(rm) == spark_rows(run.rapid().select(*rm.columns))
-    lb = monitors.stream_large_and_blacklist(spark, root, out_dir=str(tmp_path / "lb"), max_files_per_trigger=1)
-    want = run.large().select(*lb.columns).unionByName(
-        run.blacklist().withColumn("amount", __import__("pyspark.sql.functions", fromlist=["lit"]).lit(None)
-                                   .cast("decimal(15,2)")).select(*lb.columns))
-    assert spark_rows(lb) == spark_rows(want)
-    ve = monitors.stream_velocity(spark, root, out_dir=str(tmp_path / "ve"), max_files_per_trigger=1)
-    assert spark_rows(ve) == spark_rows(run.velocity().select(*ve.columns))
+    _release(_stage(odd, root, parts=4, first=0))
+    for stream, want in _rule_streams(spark, odd):
+        _same_rows(stream(spark, root, out_dir=str(tmp_path / stream.__name__), max_files_per_trigger=1), want)
 
 
 def test_summary_and_triage_streams_equal_batch(spark, sf0001, tmp_path):
@@ -99,12 +108,12 @@ def test_summary_and_triage_streams_equal_batch(spark, sf0001, tmp_path):
 
 
 def test_window_streams_equal_batch(spark, sf0001, tmp_path):
-    from pyspark.sql import functions as F
-
-    from ledgerlens.sources.tables import Bank
     root = str(tmp_path / "feed")
     os.makedirs(root)
-    _release(_stage(sf0001, root, parts=3, first=0))
+    pending = _stage(sf0001, root, parts=4, first=2)
+    monitors.stream_sliding_24h_volume(spark, root, out_dir=str(tmp_path / "sl"))
+    monitors.stream_session_activity(spark, root, out_dir=str(tmp_path / "ss"))
+    _release(pending)
     txns = Bank(spark, sf0001).transactions
     sl = monitors.stream_sliding_24h_volume(spark, root, out_dir=str(tmp_path / "sl"), max_files_per_trigger=1)
     live = txns.filter(F.col("from_account_no").isNotNull()
