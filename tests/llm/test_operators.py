@@ -149,6 +149,19 @@ def test_leaks_are_found_and_clean_documents_left(spark, docs, rows):
     assert got - {(73, 2)} == {(74, 1), (70, 2), (71, 2), (72, 2)}
 
 
+def test_widely_copied_items_and_items_of_frequent_words_are_found(spark):
+    # Made-up documents: a third hold the first item, a tenth the second, whose words stand in every document.
+    pick = np.random.default_rng(3)
+    item, frequent = " ".join(f"q{chr(97 + k)}" for k in range(20)), "to be or not to be that is it"
+    rare = [f"z{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(600)]
+    text = lambda k: " ".join([*pick.choice(rare, 30), *([item] if k % 3 == 0 else []), *([frequent] if k % 10 == 0 else []),
+                               *pick.choice(rare, 30), *sorted(set(frequent.split()))])
+    copied = spark.createDataFrame([(k, text(k)) for k in range(1200)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, frequent), *((3 + k, " ".join(rare[20 * k:20 * k + 20])) for k in range(30))], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(copied, items).where("share = 1").collect()}
+    assert got == {(k, 1) for k in range(0, 1200, 3)} | {(k, 2) for k in range(0, 1200, 10)}
+
+
 def test_common_subsequence():
     assert decontaminate.common_subsequence([1, 2, 3, 4, 2], [2, 9, 3, 2, 1]) == 3
     assert decontaminate.common_subsequence([], [1]) == 0
