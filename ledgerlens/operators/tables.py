@@ -51,6 +51,14 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.parquet(path)
 
 
+def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose ``keys`` the table does not hold yet, so a rerun adds nothing; no file is replaced."""
+    existing = read_if_exists(df.sparkSession, path, df.schema)
+    if existing is not None:
+        df = df.join(existing.select(*keys), keys, "left_anti").select(*df.columns)
+    df.write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
     (_clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

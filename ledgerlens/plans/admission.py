@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import event_micros, is_live
 from ..operators.keys import dense_key
 from ..operators.sequential import greedy_capacity_fold
-from ..operators.tables import overwrite_table
+from ..operators.tables import append_new, overwrite_table
 from ..session import checkpoint_dir, default_output
 from ..sources.tables import Bank
 from .aml.rules import CRITICAL_AMOUNT, account_owners
@@ -185,9 +185,14 @@ def run_sequential_limit_admission(spark, base_dir: str) -> DataFrame:
     return sequential_limit_admission(b.requests, b.bank_account, b.transactions)
 
 
-def run_transfer_final_decision(spark, base_dir: str) -> DataFrame:
+def run_transfer_final_decision(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decide every request; append the accepted and blocked ones as transactions."""
     b = Bank(spark, base_dir)
-    return final_decisions(b.requests, b.bank_account, b.account_holder, b.transactions, b.watchlist)
+    out_dir = out_dir or default_output(spark, "transfer_final_decision", base_dir)
+    checkpoint_dir(spark)
+    decisions = final_decisions(b.requests, b.bank_account, b.account_holder, b.transactions, b.watchlist).checkpoint(eager=True)
+    append_new(admission_transactions(b.requests, decisions, b.transactions), out_dir + "/transactions", ["request_id"])
+    return decisions
 
 
 def run_ledger_balances(spark, base_dir: str) -> DataFrame:

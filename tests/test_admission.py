@@ -41,6 +41,15 @@ def test_blocked_request_does_not_use_limit(spark):
     assert float(out[3].used_before) == 60.0
 
 
+def test_final_decisions_are_recorded_once(spark, sf0001, tmp_path):
+    for _ in range(2):
+        decided = admission.run_transfer_final_decision(spark, sf0001, out_dir=str(tmp_path)).toPandas().set_index("request_id")
+    recorded = spark.read.parquet(str(tmp_path / "transactions")).toPandas().set_index("request_id")
+    assert sorted(recorded.index) == sorted(decided.index[decided.decision != "REJECTED"]) and recorded.transaction_id.is_unique
+    blocked = decided[decided.decision == "BLOCKED"]
+    assert all(recorded.remarks[k] == f"BLOCKED: {r}" for k, r in blocked.reason.items())
+
+
 def test_admission_batch_records_transactions(spark, sf0001, tmp_path):
     recorded = admission.run_transfer_admission_batch(spark, sf0001, out_dir=str(tmp_path))
     statuses = {r.transaction_status for r in recorded.select("transaction_status").distinct().collect()}
