@@ -2,7 +2,11 @@
 
 Every run of ``GRAM_WORDS`` words is hashed, and of each ``WINDOW`` neighbouring
 hashes the smallest is kept, the rightmost of equal ones.  Two texts that share
-``WINDOW + GRAM_WORDS - 1`` words in a row therefore share a mark.  A mark is one
+``WINDOW + GRAM_WORDS - 1`` words in a row therefore share a mark.  Words longer than
+``LONG_WORD``, as in writing without blanks, are read as overlapping pieces, one from
+each character on.  Short texts are also read in pieces, and texts of few words have
+smaller windows; the smallest hash of a window is also that of any smaller window
+around it, so texts with different windows still share marks.  A mark is one
 number: 39 bits of hash above 24 bits that fall with the position, so the smallest
 number is the smallest hash and, among equal hashes, the rightmost.
 """
@@ -16,6 +20,9 @@ from .tables import read_table
 
 GRAM_WORDS = 3
 WINDOW = 12
+WINDOW_SHARE = 8  # a window is at most this part of a text's words
+LONG_WORD = 24  # characters
+SHORT_TEXT = 100  # characters
 POSITION_BITS = 24
 _LAST = (1 << POSITION_BITS) - 1
 _FIRST_KEY = -(1 << 63)
@@ -26,17 +33,33 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _pieces(text: Column) -> Column:
+    """Two characters from each place on."""
+    return F.regexp_extract_all(text, F.lit("(?s)(?=(..))."), F.lit(1))
+
+
+def _words(text: Column) -> Column:
+    """Words between blanks, long ones in pieces."""
+    is_long = lambda word: F.length(word) > LONG_WORD
+    cut = lambda words: F.flatten(F.transform(words, lambda w: F.when(is_long(w), _pieces(w)).otherwise(F.array(w))))
+    return _let(F.split(text, r"\s+"), lambda words: F.when(F.exists(words, is_long), cut(words)).otherwise(words))
+
+
 def marks(text: Column) -> Column:
-    """The kept marks of a text in order of place; a text of fewer than ``GRAM_WORDS`` words has one mark."""
+    """The kept marks of a text in order of place; a text of fewer than ``GRAM_WORDS`` words and pieces has one mark."""
     starts = lambda items, size: F.sequence(F.lit(0), F.greatest(F.size(items) - size, F.lit(0)))
     mark = lambda words, k: F.shiftrightunsigned(F.xxhash64(F.slice(words, k + 1, GRAM_WORDS)), 1).bitwiseAND(
         F.lit((1 << 63) - 1 - _LAST)).bitwiseOR((_LAST - k % (_LAST + 1)).cast("long"))
-    grams = _let(F.split(text, r"\s+"), lambda words: F.transform(starts(words, GRAM_WORDS), lambda k: mark(words, k)))
-    return _let(grams, lambda g: F.array_distinct(F.transform(starts(g, WINDOW), lambda k: F.array_min(F.slice(g, k + 1, WINDOW)))))
+    grams = lambda words: F.transform(starts(words, GRAM_WORDS), lambda k: mark(words, k))
+    window = lambda words: F.least(F.lit(WINDOW), F.greatest(F.lit(1), F.floor(F.size(words) / WINDOW_SHARE).cast("int")))
+    read = _let(_words(text), lambda words: F.struct(window(words).alias("window"), _let(
+        F.when(F.length(text) < SHORT_TEXT, F.concat(words, _pieces(text))).otherwise(words), grams).alias("grams")))
+    return _let(read, lambda r: F.array_distinct(F.transform(
+        starts(r["grams"], r["window"]), lambda k: F.array_min(F.slice(r["grams"], k + 1, r["window"])))))
 
 
 def positions(found: Column) -> Column:
-    """The word at which each mark's run starts; counted anew after 16,777,216 words."""
+    """The word or piece at which each mark's run starts; counted anew after 16,777,216 words."""
     return F.transform(found, lambda m: F.lit(_LAST) - m.bitwiseAND(F.lit(_LAST)))
 
 

@@ -94,7 +94,7 @@ def test_fingerprints(docs, rows):
         third = len(text) // 3
         edited = text[:len(text) - third] + following[:third]
         assert got[i].n_chars == len(text) and got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= got[i].near_next <= 1 and (got[i].near_edited > 0.3 or len(text) < 200)
+        assert 0 <= got[i].near_next <= 1 and (got[i].near_edited > (0.3 if len(text) >= 150 else 0) or len(text) < 5)
     assert got[70].fingerprint == got[71].fingerprint != got[72].fingerprint
 
 
@@ -105,6 +105,15 @@ def test_shared_words_share_a_mark(spark):
     assert {m >> winnow.POSITION_BITS for m in a} & {m >> winnow.POSITION_BITS for m in b}
 
 
+def test_short_texts_and_texts_without_blanks_stay_alike_after_an_edit(spark):
+    pick = np.random.default_rng(5)
+    joined = "".join(map(chr, pick.integers(0x4E00, 0x5E00, 3000)))  # made-up text without blanks
+    words = "one two three four five six seven eight nine ten eleven twelve".split()
+    pairs = [(joined, joined[:1000] + "x" + joined[1001:2000] + joined[2005:]), *((" ".join(words), " ".join([*words[:k], "other", *words[k + 1:]])) for k in range(12))]
+    likeness = winnow.likeness(winnow.marks(F.col("a")), winnow.marks(F.col("b")))
+    assert all(r[0] > 0.5 for r in spark.createDataFrame(pairs, "a string, b string").select(likeness).collect())
+
+
 def test_language_scores(docs, rows):
     held = lambda i: zlib.crc32(str(i).encode()) % 7 == 2
     counts = Counter(w for i, t in rows if not held(i) for w in [*words_of(t), None])
