@@ -12,7 +12,10 @@ from __future__ import annotations
 
 import numpy as np
 
+from .keycounts import add_up
+
 ORDER = 6
+SHORT = 3  # strings of so many bytes are few enough, 2**24 at most, to be held everywhere
 LEFT_PER_BYTE = 8  # counts left to shorter contexts for each distinct byte seen
 ROOT = 0
 LANES = 4096
@@ -32,10 +35,41 @@ def gram_codes(stream: np.ndarray) -> np.ndarray:
     return code
 
 
+def log_chances(codes: np.ndarray, short: tuple[np.ndarray, np.ndarray], long: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The log10 probability of the last byte of each string of ``ORDER`` bytes, seen or not, after the others.
+
+    ``short`` holds the codes and counts of all strings of ``SHORT`` bytes.  ``long``
+    holds those of ``ORDER`` bytes; only strings with the same ``SHORT`` bytes
+    before the last one bear on each other.
+    """
+    counts = np.bincount((short[0] & np.uint64(255)).astype(int), short[1], 256)
+    kinds = max(1, np.count_nonzero(counts))
+    chance = ((counts + kinds / 256) / (counts.sum() + kinds))[(codes & np.uint64(255)).astype(int)]
+    for n in range(2, ORDER + 1):
+        kept, times = short if n <= SHORT else long
+        if not len(kept):
+            continue
+        mask = np.uint64((1 << 8 * n) - 1)
+        grams, seen = add_up(kept & mask, times)
+        contexts, own = np.unique(grams >> np.uint64(8), return_inverse=True)
+        total, left = np.bincount(own, seen), LEFT_PER_BYTE * np.bincount(own)
+        tail = codes & mask
+        c = np.minimum(np.searchsorted(contexts, tail >> np.uint64(8)), len(contexts) - 1)
+        g = np.minimum(np.searchsorted(grams, tail), len(grams) - 1)
+        after = (np.where(grams[g] == tail, seen[g], 0) + left[c] * chance) / (total[c] + left[c])
+        within = tail >> np.uint64(8 * (n - 1)) > 0  # zeros stand for what lies before a text
+        chance = np.where(within & (contexts[c] == tail >> np.uint64(8)), after, chance)
+    return np.log10(chance)
+
+
 class Automaton:
-    """``grams[n]`` holds sorted codes and counts of the byte strings of length ``n`` that the model keeps."""
+    """``grams[n]`` holds sorted codes and counts of the byte strings of length ``n`` that the model keeps.
+
+    If strings were left out, ``longest`` gives the log10 probabilities of those
+    of ``ORDER`` bytes under the whole model; a byte that ends no such string reads as NaN.
+    """
 
-    def __init__(self, grams: dict[int, tuple[np.ndarray, np.ndarray]]) -> None:
+    def __init__(self, grams: dict[int, tuple[np.ndarray, np.ndarray]], longest: np.ndarray | None = None) -> None:
         contexts = {n: np.unique(grams[n + 1][0] >> np.uint64(8)) for n in range(1, ORDER) if n + 1 in grams}
         base, first = {0: ROOT}, 1
         for n, codes in contexts.items():
@@ -73,7 +107,10 @@ class Automaton:
             self.fail[base[n]:base[n] + len(codes)] = state(codes, n - 1)
             arcs.append(((base[n] + own).astype(np.uint64) << np.uint64(8) | grams_n & np.uint64(255), chance, state(grams_n, min(n + 1, ORDER - 1))))
         keys, chance, target = map(np.concatenate, zip(*arcs, strict=True))
-        self._store(keys, np.log10(chance).astype(np.float32), target.astype(np.int32))
+        logs = np.log10(chance).astype(np.float32)
+        if longest is not None:
+            logs = np.append(np.full(len(logs) - len(longest), np.nan, np.float32), longest.astype(np.float32))
+        self._store(keys, logs, target.astype(np.int32))
 
     def _store(self, keys: np.ndarray, logs: np.ndarray, target: np.ndarray) -> None:
         """Lay the arcs out in an open hash table that is at most a quarter full."""

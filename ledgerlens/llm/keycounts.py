@@ -26,8 +26,8 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def bucket_bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each of ``buckets`` equal ranges of the 64-bit numbers begins in sorted ``keys``, and the end."""
-    edges = np.array([(k << 64) // buckets for k in range(buckets)], np.uint64)
+    """Where each of ``buckets`` ranges of the 64-bit numbers begins in sorted ``keys``, and the end; keys with the same upper 16 bits stay together."""
+    edges = np.array([(k << 16) // buckets << 48 for k in range(buckets)], np.uint64)
     return np.append(np.searchsorted(keys, edges), len(keys))
 
 

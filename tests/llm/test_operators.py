@@ -126,6 +126,20 @@ def test_language_scores(docs, rows):
         assert got[i].score < 0
 
 
+def test_rare_strings_count_in_scores_of_a_larger_corpus(spark, rows):
+    from ledgerlens.llm import backoff
+
+    texts = [*((i, t or "") for i, t in rows), (1000, "over and over again " * 300_000)]  # made up; six million bytes
+    held = lambda i: i % 5 == 0 and i < 1000
+    stream = lambda some: lmscore.byte_stream([t.encode() for _, t in some])[0]
+    codes = backoff.gram_codes(stream([x for x in texts if not held(x[0])]))
+    whole = backoff.Automaton({n: tuple(np.unique(codes & np.uint64((1 << 8 * n) - 1), return_counts=True)) for n in range(1, backoff.ORDER + 1)})
+    df = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    got = by_id(lmscore.score_texts(df, F.expr("doc_id % 5 = 0 and doc_id < 1000")))
+    for x in texts[:-1]:
+        assert math.isclose(got[x[0]].score, whole.read(stream([x])).sum(dtype=float), rel_tol=1e-4)
+
+
 def test_automaton_probabilities_sum_to_one():
     from ledgerlens.llm import backoff
 
