@@ -144,6 +144,7 @@ SIGNATURES = r"""
 """
 
 GNU = {"gpl": ("", "1 2 3"), "lgpl": ("(?:lesser|library) ", "2 2.1 3"), "agpl": ("affero ", "1 3")}
+PUBLISHED = "(?: as published by the free software foundation(?: either)?)?"  # stands before the version in the usual notice
 COMMONS = {"by": "attribution", "by-sa": "attribution share ?alike", "by-nd": "attribution no ?deriv(?:ative)?s(?: works)?",
            "by-nc": "attribution non ?commercial", "by-nc-sa": "attribution non ?commercial share ?alike",
            "by-nc-nd": "attribution non ?commercial no ?deriv(?:ative)?s(?: works)?"}
@@ -159,8 +160,11 @@ def all_rules() -> list[Rule]:
         for version in versions.split():
             number = version.replace(".", " ") + ("" if "." in version else "(?: 0)?")
             for label, later in ((f"{name}-{version}", ""), (f"{name}-{version}-or-later", "(?: of the license)? or(?: at your option)? any later version")):
-                rules.append(Rule(3, label, "public license", f"(?:gnu )?{kind}general public license(?: version| v)? {number}{later}"))
+                rules.append(Rule(3, label, "public license", f"(?:gnu )?{kind}general public license{PUBLISHED}(?: version| v)? {number}{later}"))
                 rules.append(Rule(2, label, name, f"{name}(?: version| v)? ?{number}{later or '(?: only)?'}"))
+        if kind:
+            rules.append(Rule(2, name, "public licen", f"(?:gnu )?{kind}general public licen[cs]e"))
+            rules.append(Rule(1, name, name, name))
     for name, title in COMMONS.items():
         for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
             number = version.replace(".", " ")

@@ -162,6 +162,19 @@ def test_license_scan(spark):
     assert ("gpl-3-or-later", 0, False) in found[5] and ("gpl", 1, True) in found[5]
 
 
+def test_gnu_notices_keep_their_kind_and_version(spark):
+    notice = ("you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by "
+              "the Free Software Foundation; {}version {} of the License{}.")
+    later = ", or (at your option) any later version"
+    texts = {"lgpl-2.1-or-later": notice.format("Lesser ", "either ", "2.1", later), "agpl-3-or-later": notice.format("Affero ", "either ", "3", later),
+             "gpl-2-or-later": notice.format("", "either ", "2", later), "gpl-2": notice.format("", "", "2", ""),
+             "lgpl": "under the GNU Lesser General Public License", "agpl": "released as AGPL"}
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts.values())], "doc_id long, text string")
+    found = by_id(licenses.scan_licenses(df))
+    for k, label in enumerate(texts):
+        assert label in [d.label for d in found[k].detections if not d.base], (label, found[k].detections)
+
+
 def test_leaks_are_found_and_clean_documents_left(spark, docs, rows):
     text = dict(rows)
     item = " ".join(text[74].split()[4000:4040])
