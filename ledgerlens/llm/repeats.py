@@ -16,7 +16,7 @@ with the smallest hash, and equal strings have it at the same place.  So:
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +28,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from .keycounts import bucket_bounds, joined
 from .suffixmerge import decode, front_code, merge_runs
 from .tables import read_table
-from .textscan import byte_runs, mix64, powers
+from .textscan import byte_runs, least_places, mix64, powers
 
 LENGTH, GRAM = 50, 20
 REACH = LENGTH - GRAM  # bytes that a string may have before its anchor
 CHUNK_BYTES = 8 << 20
 _BYTE_CODES = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64)
-_PLACE = np.uint64((1 << 31) - 1)
 
 
 def run_hashes(raw: np.ndarray, size: int) -> np.ndarray:
@@ -52,16 +51,18 @@ def anchored(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     grams = run_hashes(raw, GRAM)
     if len(raw) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), grams
-    least = grams & ~_PLACE | np.arange(len(grams), dtype=np.uint64) & _PLACE
-    span = 1
-    while 2 * span <= REACH + 1:
-        least = np.minimum(least[:-span], least[span:])
-        span *= 2
-    least = np.minimum(least[:len(least) - (REACH + 1 - span)], least[REACH + 1 - span:])
+    least = least_places(grams, REACH + 1)
     inside = np.ones(len(raw), bool)
     inside[np.maximum(offsets[1:, None] - np.arange(1, LENGTH), 0)[offsets[1:] > 0]] = False
     starts = np.flatnonzero(inside[:len(least)])
-    return starts, (least[starts] & _PLACE).astype(np.int64), grams
+    return starts, least[starts], grams
+
+
+def byte_anchors(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the text and hash of each anchor in a run of texts."""
+    _, place, grams = anchored(raw, offsets)
+    place = place[np.flatnonzero(np.diff(place, prepend=-1))]
+    return np.searchsorted(offsets, place, "right") - 1, grams[place]
 
 
 def _spans(keys: np.ndarray, row: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +121,7 @@ _RUNS = {"bucket": _INT, "keys": _BYTES, "ranges": _BYTES, "shared": _BYTES, "le
 _ENTRY = np.dtype([("doc", "<i8"), ("key", "<i8"), ("place", "<i4"), ("low", "u1"), ("high", "u1")])
 
 
-def shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
+def shared_anchors(texts: DataFrame, buckets: int, anchors_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]] = byte_anchors) -> DataFrame:
     """``key`` and ``anchors``: for each text, 48-bit hashes of its anchors that other texts have too."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,10 +148,8 @@ def shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             names = batch.column("key").to_numpy()
             for low, high, raw, offsets in byte_runs(batch.column("text")):
-                _, place, grams = anchored(raw, offsets)
-                place = place[np.flatnonzero(np.diff(place, prepend=-1))]
-                slot = np.searchsorted(offsets, place, "right") - 1 + sum(map(len, keys))
-                found.append(grams[place] & ~np.uint64(0xFFFF) | slot.astype(np.uint64))
+                text, anchors = anchors_of(raw, offsets)
+                found.append(anchors & ~np.uint64(0xFFFF) | (text + sum(map(len, keys))).astype(np.uint64))
                 keys.append(names[low:high])
                 size += len(raw)
                 if size > 4 * CHUNK_BYTES or sum(map(len, keys)) > 50_000:

@@ -14,10 +14,12 @@ import numpy as np
 import pyarrow as pa
 
 RUN_BYTES = 1 << 20
+RUN_TEXTS = 10_000
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _CODES = np.random.default_rng(71).integers(1, 1 << 63, 256, dtype=np.uint64)
+EXACT_CODES = _CODES.copy()
 _CODES[65:91] = _CODES[97:123]  # A-Z hash as a-z
 _POWERS: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -55,8 +57,8 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def byte_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield ``(first, last, bytes, offsets)`` for consecutive runs of texts.
 
-    ``offsets`` has one entry more than there are texts in the run, counted
-    from the run's first byte.  Nulls must have been filled before.
+    A run has at most ``RUN_TEXTS`` texts.  ``offsets`` has one entry more than
+    there are texts in the run, counted from the run's first byte.  Nulls must have been filled before.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -70,12 +72,16 @@ def byte_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + run_bytes, "right")) - 1)
+        last = min(last, first + RUN_TEXTS)
         yield first, last, raw[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 
 
-def word_hashes(raw: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = NOT_BLANK) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a run, A-Z read as a-z, and each text's first word (one entry more than texts)."""
+def word_hashes(raw: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = NOT_BLANK, codes: np.ndarray = _CODES) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a run and each text's first word (one entry more than texts).
+
+    A-Z hash as a-z, unless ``codes`` is ``EXACT_CODES``.
+    """
     if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     inside = in_word[raw]
@@ -90,10 +96,21 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = NOT_
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     up, down = powers(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_CODES[raw] * up[:-1], out=sums[1:])
+    np.cumsum(codes[raw] * up[:-1], out=sums[1:])
     return mix64((sums[end] - sums[start]) * down[start]), np.searchsorted(start, offsets)
 
 
+def least_places(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Place of the smallest of each ``span`` neighbouring hashes, judged by their upper 33 bits; the first of equal ones."""
+    place = np.uint64((1 << 31) - 1)
+    least = hashes & ~place | np.arange(len(hashes), dtype=np.uint64) & place
+    width = 1
+    while 2 * width <= span:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    return (np.minimum(least[:len(least) - (span - width)], least[span - width:]) & place).astype(np.int64)
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` consecutive words from each position on; the last ``size - 1`` positions are left out."""
     n = len(words) - size + 1
