@@ -147,7 +147,8 @@ def _send_passages(chunk: list[tuple[np.ndarray, ...]], buckets: int) -> pa.Reco
 def repeated_passages(texts: DataFrame, buckets: int) -> DataFrame:
     """``key`` and ``ranges``: the windows of each text that a document with a smaller id has too.
 
-    ``texts`` has ``key, doc_id, text`` and ``anchors``, the shared anchors of each text.
+    ``texts`` has ``key, doc_id, text`` and ``anchors``, the shared anchors of each text.  All
+    its columns are read, so that the caller's shuffle of the texts can be used again.
     """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +180,7 @@ def repeated_passages(texts: DataFrame, buckets: int) -> DataFrame:
         keys, ranges = _ranges(known, np.repeat(text, windows)[lost], _span_index(column("starts", np.int64), windows)[lost])
         return parcels(np.append(column("lost_keys", np.int64), keys), np.append(column("lost_ranges", np.uint64), ranges), buckets)
 
-    sent = texts.select("key", "doc_id", "text", "anchors").mapInArrow(collect, _PASSAGES)
+    sent = texts.mapInArrow(collect, _PASSAGES)
     return by_text(sent.groupBy("bucket").applyInArrow(compare, "part int, keys binary, data binary"), "ranges")
 
 
@@ -216,7 +217,7 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string()), pa.array(digests, pa.string())],
                                              ["row", "n_words", "n_removed", "kept_text", "kept_sha256"])
 
-    cuttable = texts.join(found.hint("merge"), "key", "left")  # reads every column, so that one shuffle of the texts serves both joins
+    cuttable = texts.join(found.hint("merge"), "key", "left")
     schema = StructType([cuttable.schema["row"], StructField("n_words", LongType()), StructField("n_removed", LongType()),
                          StructField("kept_text", StringType()), StructField("kept_sha256", StringType())])
     return cuttable.mapInArrow(cut, schema).select(F.col(f"row.`{id_col}`").cast("long").alias("doc_id"), "n_words", "n_removed", "kept_text", "kept_sha256", "row")
