@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -7,7 +8,7 @@ from ledgerlens.plans import changes, summaries
 from ledgerlens.plans.aml import rules
 from ledgerlens.plans.aml import scoring
 from ledgerlens.sources.tables import Bank
-from ledgerlens.streaming import monitors
+from ledgerlens.streaming import monitors, store
 
 from .oracle import spark_rows
 
@@ -131,8 +132,50 @@ def test_window_streams_equal_batch(spark, sf0001, tmp_path):
         "from_account_no", F.col("session_window.start").alias("session_start"),
         F.col("session_window.end").alias("session_end"), "txn_count", "total_amount")
     assert spark_rows(ss) == spark_rows(want.select(*ss.columns))
-    late = monitors.stream_late_rows(spark, root, out_dir=str(tmp_path / "lr"), max_files_per_trigger=1)
-    assert late.agg(F.sum("rows")).first()[0] == Bank(spark, sf0001).txn_log.count()
+
+
+def test_late_rows_do_not_depend_on_how_the_feed_is_cut(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(monitors, "BLOCK_ROWS", 700)
+    newest, late, feed = None, 0, pq.read_table(os.path.join(sf0001, "txn_log.parquet"), columns=["transaction_timestamp"])
+    for at in feed.column(0).to_pylist():
+        late += newest is not None and at < newest - dt.timedelta(hours=1)
+        newest = at if newest is None else max(newest, at)
+    for parts, per_batch in ((1, 1), (5, 1), (5, 3)):
+        root = str(tmp_path / f"feed-{parts}-{per_batch}")
+        os.makedirs(root)
+        _release(_stage(sf0001, root, parts=parts, first=0))
+        got = monitors.stream_late_rows(spark, root, out_dir=root + "-out", max_files_per_trigger=per_batch)
+        assert tuple(got.agg(F.sum("rows"), F.sum("late_rows")).first()) == (feed.num_rows, late)
+    assert late > 0
+
+
+def test_newest_alerts_are_stored(spark, sf001, tmp_path):
+    root, out, newest = str(tmp_path / "feed"), str(tmp_path / "out"), 0
+    os.makedirs(root)
+    pending = _stage(sf001, root, parts=4, first=2)
+    for _ in range(2):
+        returned = monitors.stream_structuring_dormant(spark, root, out_dir=out)
+        stored = monitors.SliceScorer(spark, Bank(spark, root), out, ("STRUCTURING", "DORMANT_ACTIVATED")).alerts()
+        assert spark_rows(stored.select(*returned.columns)) == spark_rows(returned)
+        newest += spark.read.parquet(out + "/newest_alerts").count()
+        _release(pending)
+        pending = []
+    assert newest > 0
+
+
+def test_batch_table_keeps_rows_and_not_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "CYCLE", 3)
+    path = str(tmp_path / "t")
+    files = lambda: sum(name.endswith(".parquet") for _, _, names in os.walk(path) for name in names)
+    counts = []
+    for batch in range(12):
+        for _ in range(1 + (batch in (3, 7))):  # these batches are replayed, each time by a new run
+            table = store.BatchTable(spark, path, "x long, at date", "at")
+            assert sorted(r.x for r in table.read(batch).collect()) == list(range(batch))
+            table.write(spark.createDataFrame([(batch, dt.date(2025, 1, 1 + batch % 2))], "x long, at date"), batch)
+        assert sorted((r.x, r.batch_id) for r in table.read().collect()) == [(k, k) for k in range(batch + 1)]
+        counts.append(files())
+    assert counts[-1] <= max(counts[:6]) + 1
 
 
 def test_monitoring_stream_equals_batch_on_odd_rows(spark, odd, tmp_path):
