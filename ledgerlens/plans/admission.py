@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import event_micros, is_live
 from ..operators.keys import dense_key
 from ..operators.sequential import greedy_capacity_fold
-from ..operators.tables import append_new, overwrite_table
+from ..operators.tables import append_new, overwrite_table, read_if_exists
 from ..session import checkpoint_dir, default_output
 from ..sources.tables import Bank
 from .aml.rules import CRITICAL_AMOUNT, account_owners
@@ -139,11 +139,15 @@ def ledger_balances(accounts: DataFrame, decisions: DataFrame, requests: DataFra
                          moved.cast("decimal(25,2)").alias("moved"))
 
 
-def admission_transactions(requests: DataFrame, decisions: DataFrame, txns: DataFrame) -> DataFrame:
+def admission_transactions(requests: DataFrame, decisions: DataFrame, txns: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Transactions recorded for accepted and blocked requests; blocked ones carry the reason in remarks.
 
-    New ids continue after the feed's largest id, in request order.
+    ``earlier`` are transactions that earlier runs recorded; their requests are left out.
+    New ids continue after the largest id of the feed and of those, in request order.
     """
+    if earlier is not None:
+        decisions = decisions.join(earlier.select("request_id"), "request_id", "left_anti")
+        txns = txns.select("transaction_id").unionByName(earlier.select("transaction_id"))
     recorded = requests.join(decisions.filter(F.col("decision") != "REJECTED")
                              .select("request_id", "decision", "reason"), "request_id")
     keyed = dense_key(recorded.select("request_id", "from_account_no", "to_account_no", "amount",
@@ -191,7 +195,8 @@ def run_transfer_final_decision(spark, base_dir: str, out_dir: str | None = None
     out_dir = out_dir or default_output(spark, "transfer_final_decision", base_dir)
     checkpoint_dir(spark)
     decisions = final_decisions(b.requests, b.bank_account, b.account_holder, b.transactions, b.watchlist).checkpoint(eager=True)
-    append_new(admission_transactions(b.requests, decisions, b.transactions), out_dir + "/transactions", ["request_id"])
+    earlier = read_if_exists(spark, out_dir + "/transactions")
+    append_new(admission_transactions(b.requests, decisions, b.transactions, earlier), out_dir + "/transactions", ["request_id"])
     return decisions
 
 

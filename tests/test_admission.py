@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,22 @@ def test_final_decisions_are_recorded_once(spark, sf0001, tmp_path):
     assert all(recorded.remarks[k] == f"BLOCKED: {r}" for k, r in blocked.reason.items())
 
 
+def test_transaction_ids_stay_unique_when_requests_arrive_in_between(spark, sf0001, tmp_path):
+    feed, out = tmp_path / "feed", str(tmp_path / "out")
+    feed.mkdir()
+    for name in os.listdir(sf0001):
+        if name != "transfer_request.parquet":
+            os.symlink(os.path.join(sf0001, name), feed / name)
+    requests = spark.read.parquet(f"{sf0001}/transfer_request.parquet")
+    requests.filter("request_id % 2 = 1").write.parquet(str(feed / "transfer_request.parquet"))
+    admission.run_transfer_final_decision(spark, str(feed), out_dir=out)
+    before = {r.request_id: r.transaction_id for r in spark.read.parquet(out + "/transactions").collect()}
+    requests.filter("request_id % 2 = 0").write.mode("append").parquet(str(feed / "transfer_request.parquet"))
+    admission.run_transfer_final_decision(spark, str(feed), out_dir=out)
+    after = {r.request_id: r.transaction_id for r in spark.read.parquet(out + "/transactions").collect()}
+    assert len(set(after.values())) == len(after) > len(before) > 0 and before.items() <= after.items()
+
+
 def test_admission_batch_records_transactions(spark, sf0001, tmp_path):
     recorded = admission.run_transfer_admission_batch(spark, sf0001, out_dir=str(tmp_path))
     statuses = {r.transaction_status for r in recorded.select("transaction_status").distinct().collect()}

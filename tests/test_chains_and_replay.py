@@ -109,48 +109,57 @@ def test_fund_chains_on_made_up_hops(spark, tmp_path):
     assert sql_chains == got
 
 
-def test_balance_replay_matches_per_account_brute_force(spark, sf001):
-    got = {r.transaction_id: (r.decision, r.reason, r.balance_before, r.balance_after)
-           for r in ledger.run_sequential_balance_replay(spark, sf001).collect()}
+def _replay_in_order(txns, accounts):
+    """One pass over all transactions by time and id; accounts are {number: [balance, limit, status]}."""
+    balance, spent, want = {a: b for a, (b, _, _) in accounts.items()}, defaultdict(Decimal), {}
+    for t, sender, payee, amount, status, at in sorted(txns, key=lambda r: (r[5], r[0])):
+        if status in ("BLOCKED", "FAILED"):
+            continue
+        paid = True
+        if sender in accounts:
+            _, limit, state = accounts[sender]
+            before, day = balance[sender], (sender, at.date())
+            reason = ("ACCOUNT_NOT_ACTIVE" if state != "ACTIVE" else "INSUFFICIENT_BALANCE" if before < amount
+                      else "DAILY_LIMIT" if spent[day] + amount > limit else None)
+            if reason is None:
+                spent[day] += amount
+                balance[sender] -= amount if status == "COMPLETED" else 0
+            paid = reason is None
+            want[t] = (reason, before, balance[sender])
+        if paid and payee in accounts and status == "COMPLETED":
+            balance[payee] += amount
+    return want
+
+
+def _replayed(df):
+    got = df.collect()
+    assert all((r.reason is None) == (r.decision == "ACCEPTED") for r in got)
+    return {r.transaction_id: (r.reason, r.balance_before, r.balance_after) for r in got}
+
+
+def test_balance_replay_matches_one_replay_of_the_whole_feed(spark, sf001):
     con = duck(sf001)
     txns = con.execute("SELECT DISTINCT transaction_id, from_account_no, to_account_no, amount, transaction_status, "
-                       "transaction_timestamp FROM txn_log").df()
-    acc = con.execute("SELECT account_no, balance, daily_limit, status FROM bank_account").df()
-    accounts = {int(r.account_no): r for r in acc.itertuples()}
-    events = []
-    for r in txns.itertuples():
-        ts = r.transaction_timestamp
-        if not pd.isna(r.from_account_no) and int(r.from_account_no) in accounts and \
-                r.transaction_status not in ("BLOCKED", "FAILED"):
-            events.append((int(r.from_account_no), ts, 1, int(r.transaction_id), r))
-        if not pd.isna(r.to_account_no) and int(r.to_account_no) in accounts and r.transaction_status == "COMPLETED":
-            events.append((int(r.to_account_no), ts, 0, int(r.transaction_id), r))
-    events.sort(key=lambda e: (e[0], e[1], e[2], e[3]))
-    want, state = {}, {}
-    for acct, ts, kind, tid, r in events:
-        a = accounts[acct]
-        bal, day, spent = state.get(acct, (Decimal(str(a.balance)), None, Decimal(0)))
-        if ts.date() != day:
-            day, spent = ts.date(), Decimal(0)
-        amt = Decimal(str(r.amount))
-        if kind == 0:
-            bal += amt
-        else:
-            before = bal
-            if a.status != "ACTIVE":
-                out = ("REJECTED", "ACCOUNT_NOT_ACTIVE")
-            elif bal < amt:
-                out = ("REJECTED", "INSUFFICIENT_BALANCE")
-            elif spent + amt > Decimal(str(a.daily_limit)):
-                out = ("REJECTED", "DAILY_LIMIT")
-            else:
-                out = ("ACCEPTED", None)
-                spent += amt
-                if r.transaction_status == "COMPLETED":
-                    bal -= amt
-            want[tid] = (*out, before, bal)
-        state[acct] = (bal, day, spent)
-    assert got == want
+                       "transaction_timestamp AT TIME ZONE 'UTC' FROM txn_log").fetchall()
+    accounts = {r[0]: r[1:] for r in con.execute("SELECT account_no, balance, daily_limit, status FROM bank_account").fetchall()}
+    want = _replay_in_order(txns, accounts)
+    assert _replayed(ledger.run_sequential_balance_replay(spark, sf001)) == want
+    assert {r for r, *_ in want.values()} >= {None, "INSUFFICIENT_BALANCE", "DAILY_LIMIT"}
+
+
+def test_rejected_transfers_pay_nobody_down_the_line(spark):
+    # Made-up accounts that pass one sum on in turn, there and back in the same second; the first can't pay.
+    at = dt.datetime(2025, 1, 1, 10)
+    hops = [(k, k, k + 1, Decimal(50), "COMPLETED", at + dt.timedelta(minutes=k // 3)) for k in range(1, 12)]
+    more = [(20, 12, 1, Decimal(50), "COMPLETED", at), (21, None, 5, Decimal(60), "COMPLETED", at + dt.timedelta(seconds=1)),
+            (22, 5, 5, Decimal(100), "COMPLETED", at), (23, 2, 3, Decimal(5), "PENDING", at)]
+    accounts = {k: (Decimal(10), Decimal(150), "ACTIVE") for k in range(1, 13)}
+    txns = spark.createDataFrame(hops + more, "transaction_id long, from_account_no long, to_account_no long, "
+                                              "amount decimal(15,2), transaction_status string, transaction_timestamp timestamp")
+    known = spark.createDataFrame([(k, *v) for k, v in accounts.items()], "account_no long, balance decimal(15,2), daily_limit decimal(15,2), status string")
+    want = _replay_in_order(hops + more, accounts)
+    assert _replayed(ledger.balance_replay(txns, known)) == want
+    assert [want[k][0] for k in (1, 4, 5, 11)] == ["INSUFFICIENT_BALANCE", "INSUFFICIENT_BALANCE", None, None]
 
 
 def test_fund_chains_match_sql_statement(spark, sf001):
