@@ -14,9 +14,8 @@ every row, which is quadratic in the rows per frame on a hot key.  So:
 * ``trailing_sums`` computes counts and sums as the difference of two
   cumulative frames (``unbounded .. t`` minus ``unbounded .. t - frame - 1µs``),
   both evaluated incrementally: linear, all in the JVM;
-* ``trailing_max`` (max is not invertible) runs pandas' linear time-window
-  rolling maximum over the sorted rows of each bucket in ``mapInPandas``,
-  carrying only one frame of context between Arrow batches;
+* ``trailing_max`` (max is not invertible) puts each frame together from two
+  running maxima, over blocks as long as a frame;
 * ``latest_prior`` finds the latest earlier flagged timestamp per row from a
   within-bucket running maximum plus a prefix maximum over a per-bucket
   summary, which has one row per (key, bucket) and so stays small.
@@ -26,13 +25,8 @@ All three are exact; none needs the whole history of a key in one task.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField, StructType
 
 
 def _bucketed(df: DataFrame, ts_us: str, frame_us: int, bucket_us: int) -> DataFrame:
@@ -74,86 +68,22 @@ def trailing_sums(
     return (staged.select("*", *cols).filter(F.col("_wb") == F.col("_wb_home")).drop("_wb", "_wb_home"))
 
 
-def trailing_max(
-    df: DataFrame,
-    keys: list[str],
-    ts_us: str,
-    frame_us: int,
-    value: Column,
-    name: str,
-    bucket_us: int | None = None,
-) -> DataFrame:
-    """Add ``name``: the maximum of ``value`` (a decimal, null ignored) over ``[t - frame, t]`` of the same key.
+def trailing_max(df: DataFrame, keys: list[str], ts_us: str, frame_us: int, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the maximum of ``value`` (null ignored) over ``[t - frame, t]`` of the same key.
 
-    Rows are hash-partitioned by (key, bucket) and sorted by time; pandas
-    computes a time-window rolling maximum on each Arrow batch.  Rows of the
-    last group in a batch that are within one frame of its end are carried
-    into the next batch as context, and rows at the group's last timestamp
-    wait for the next batch in case more rows share that timestamp.
+    Time is cut into blocks of one frame, so a row's frame is the beginning of its own
+    block and the end of the one before.  Every row also goes to the next block, one
+    frame later.  There, the rows up to ``t`` are the first part, and the moved rows
+    from ``t`` on are the second: two running maxima.
     """
-    bucket_us = bucket_us or 4 * frame_us
-    dtype = df.select(value.alias("_v")).schema["_v"].dataType
-    scale = dtype.scale if isinstance(dtype, DecimalType) else 0
-    staged = _bucketed(df.withColumn("_tm_v", value), ts_us, frame_us, bucket_us)
-    gcols = [*keys, "_wb"]
-    staged = (staged.withColumn("_tm_rel", F.col(ts_us) - (F.col("_wb") - 1) * F.lit(bucket_us))
-              .repartition(*gcols).sortWithinPartitions(*gcols, ts_us))
-    out_schema = StructType([f for f in staged.schema.fields] + [StructField(name, dtype, True)])
-    span = 2 * bucket_us + frame_us + 1
-    factor = 10 ** scale
-
-    groups_per_axis = max(1, (2**62 // 1000) // span)  # groups that fit one nanosecond time axis
-
-    def compute(pdf: pd.DataFrame) -> pd.Series:
-        keys = pdf[gcols]
-        gi = (keys.ne(keys.shift()).any(axis=1)).cumsum().to_numpy(dtype=np.int64)
-        rel = pdf["_tm_rel"].to_numpy(dtype=np.int64)
-        values = pdf["_tm_v"].astype(float).to_numpy()
-        out = np.empty(len(pdf))
-        chunk = gi // groups_per_axis
-        for c in np.unique(chunk):
-            sel = chunk == c
-            pos = (gi[sel] - c * groups_per_axis) * span + rel[sel]
-            vals = pd.Series(values[sel], index=pd.to_timedelta(pos, unit="us"))
-            rolled = vals.rolling(pd.Timedelta(frame_us, unit="us"), closed="both").max().to_numpy()
-            out[sel] = pd.Series(rolled).groupby(pos).transform("max").to_numpy()
-        return pd.Series(out, index=pdf.index)
-
-    def to_decimal(x):
-        if x is None or np.isnan(x):
-            return None
-        return Decimal(int(round(x * factor))).scaleb(-scale)
-
-    def run(batches):
-        carry = None
-        for pdf in batches:
-            pdf = pdf.assign(_tm_emit=True)
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            maxes = compute(pdf)
-            last = pdf.iloc[-1]
-            same_group = np.ones(len(pdf), dtype=bool)
-            for c in gcols:
-                same_group &= (pdf[c] == last[c]).to_numpy()
-            at_last_ts = same_group & (pdf[ts_us] == last[ts_us]).to_numpy()
-            keep = same_group & (pdf[ts_us] >= last[ts_us] - frame_us).to_numpy()
-            emit = pdf["_tm_emit"].to_numpy() & ~at_last_ts
-            out = pdf[emit].drop(columns=["_tm_emit"])
-            out[name] = [to_decimal(x) for x in maxes[emit]]
-            yield out
-            carry = pdf[keep].copy()
-            carry.loc[~at_last_ts[keep], "_tm_emit"] = False
-        if carry is not None and len(carry):
-            maxes = compute(carry)
-            emit = carry["_tm_emit"].to_numpy()
-            out = carry[emit].drop(columns=["_tm_emit"])
-            out[name] = [to_decimal(x) for x in maxes[emit]]
-            yield out
-
-    result = staged.mapInPandas(run, out_schema)
-    return result.filter(F.col("_wb") == F.col("_wb_home")).drop("_wb", "_wb_home", "_tm_rel", "_tm_v")
+    moved = F.col("_tm_moved")
+    staged = df.withColumn("_tm_value", value).withColumn("_tm_moved", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
+        "_tm_at", F.col(ts_us) + moved * frame_us).withColumn("_tm_block", F.col("_tm_at") - F.pmod("_tm_at", F.lit(frame_us)))
+    block = Window.partitionBy(*keys, "_tm_block")
+    upto = block.orderBy("_tm_at").rangeBetween(Window.unboundedPreceding, 0)
+    onward = block.orderBy(F.desc("_tm_at")).rangeBetween(Window.unboundedPreceding, 0)
+    own, earlier = (F.max(F.when(moved == k, F.col("_tm_value"))).over(w) for k, w in enumerate((upto, onward)))
+    return staged.withColumn(name, F.greatest(own, earlier)).filter(moved == 0).drop("_tm_value", "_tm_moved", "_tm_at", "_tm_block")
 
 
 def latest_prior(

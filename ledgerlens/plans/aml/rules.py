@@ -201,8 +201,7 @@ def structuring_alerts(screened: DataFrame, bucket_hours: int = 96) -> DataFrame
         total.cast("decimal(25,2)").alias("total_24h"),
         bigs.alias("_bigs"),
     )
-    judged = trailing_max(judged, ["from_account_no"], "ts_us", frame, F.when(live_eff, F.col("amount")), "_max",
-                          bucket_us=bucket)
+    judged = trailing_max(judged, ["from_account_no"], "ts_us", frame, F.when(live_eff, F.col("amount")), "_max")
     with_max = judged.filter(
         (F.col("txn_count") >= STRUCTURING_MIN_COUNT)
         & (F.col("total_24h") >= F.lit(STRUCTURING_MIN_TOTAL))

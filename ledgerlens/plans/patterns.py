@@ -36,8 +36,7 @@ def rolling_24h_account_stats(txns: DataFrame, bucket_hours: int = 96) -> DataFr
     sums = trailing_sums(sent, ["from_account_no"], "ts_us", frame,
                          {"txn_count": F.when(live, 1).otherwise(0),
                           "_sum": F.when(live, F.col("amount")).otherwise(0)}, bucket_us=bucket)
-    out = trailing_max(sums, ["from_account_no"], "ts_us", frame, F.when(live, F.col("amount")), "max_24h",
-                       bucket_us=bucket)
+    out = trailing_max(sums, ["from_account_no"], "ts_us", frame, F.when(live, F.col("amount")), "max_24h")
     return out.select(
         "transaction_id", "from_account_no", F.col("txn_count").cast("bigint"),
         F.col("_sum").cast("decimal(25,2)").alias("total_24h"),

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import severity_rank
 from ..operators.keys import dense_key
-from ..sources.tables import Bank
+from ..sources.tables import Bank, distinct_transactions
 
 
 def _touches_by_customer(txns: DataFrame, accounts: DataFrame) -> DataFrame:
-    """(customer_id, transaction) pairs: the transaction sends from or pays to one of the customer's accounts."""
+    """(customer_id, transaction) pairs, each once: the transaction sends from or pays to one of the customer's accounts."""
     touched = txns.withColumn(
         "_acct",
         F.explode(F.array_distinct(F.filter(F.array("from_account_no", "to_account_no"), lambda a: a.isNotNull()))),
@@ -43,7 +43,7 @@ def _normalised_txn_columns() -> list:
 def customer_accounts_report(accounts: DataFrame, branches: DataFrame) -> DataFrame:
     """Accounts of every customer with branch name, newest first per customer."""
     w = Window.partitionBy("customer_id").orderBy(F.col("created_at").desc(), F.col("account_no").asc())
-    return accounts.join(F.broadcast(branches.select("branch_id", "branch_name", "ifsc_code")), "branch_id").select(
+    return accounts.join(branches.select("branch_id", "branch_name", "ifsc_code"), "branch_id").select(
         "customer_id", "account_no", "account_type", "balance", "status", "branch_name", "ifsc_code",
         F.row_number().over(w).cast("int").alias("position"),
     )
@@ -53,7 +53,7 @@ def account_summary_view(accounts: DataFrame, customers: DataFrame, branches: Da
     """Each account with its owner's name and its branch."""
     return (
         accounts.join(customers.select("customer_id", F.col("full_name").alias("customer_name")), "customer_id")
-        .join(F.broadcast(branches.select("branch_id", "branch_name", "ifsc_code")), "branch_id")
+        .join(branches.select("branch_id", "branch_name", "ifsc_code"), "branch_id")
         .select("account_no", "account_type", "balance", "status", "daily_limit", "customer_name",
                 "customer_id", "branch_name", "ifsc_code")
     )
@@ -64,7 +64,7 @@ def accounts_with_owner(accounts: DataFrame, customers: DataFrame, branches: Dat
     joined = (
         accounts.join(customers.select("customer_id", F.col("full_name").alias("customer_name"),
                                        F.col("pan_number").alias("customer_pan")), "customer_id")
-        .join(F.broadcast(branches.select("branch_id", "branch_name")), "branch_id")
+        .join(branches.select("branch_id", "branch_name"), "branch_id")
         .select("account_no", "account_type", "balance", "status", "daily_limit", "created_at",
                 "customer_id", "customer_name", "customer_pan", "branch_name")
     )
@@ -88,7 +88,7 @@ def customer_risk_monitor(customers: DataFrame, branches: DataFrame, accounts: D
     n_acc = accounts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("account_count"))
     n_alert = alerts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("alert_count"))
     joined = (
-        customers.join(F.broadcast(branches.select("branch_id", "branch_name")), "branch_id", "left")
+        customers.join(branches.select("branch_id", "branch_name"), "branch_id", "left")
         .join(n_acc, "customer_id", "left").join(n_alert, "customer_id", "left")
         .select("customer_id", "full_name", "risk_score", "is_flagged", "branch_name",
                 F.coalesce("account_count", F.lit(0)).cast("bigint").alias("account_count"),
@@ -123,19 +123,23 @@ def dashboard_counters(alerts: DataFrame, customers: DataFrame, txns: DataFrame,
     return rows.agg(*[F.coalesce(F.max(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
 
-def _alerts_with_details(alerts: DataFrame, customers: DataFrame, txns: DataFrame) -> DataFrame:
-    cust = customers.select("customer_id", F.col("full_name").alias("customer_name"), "pan_number", "risk_score")
-    txn = txns.select("transaction_id", "amount", "transaction_type", "transaction_timestamp")
-    return alerts.join(cust, "customer_id").join(txn, "transaction_id", "left")
+def _with_customers(alerts: DataFrame, customers: DataFrame) -> DataFrame:
+    return alerts.join(customers.select("customer_id", F.col("full_name").alias("customer_name"), "pan_number", "risk_score"), "customer_id")
+
+
+def _with_transactions(alerts: DataFrame, txn_log: DataFrame) -> DataFrame:
+    """The alerts with their transactions; copies are removed among the transactions of these alerts only."""
+    wanted = txn_log.join(alerts.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    return alerts.join(distinct_transactions(wanted).select("transaction_id", "amount", "transaction_type", "transaction_timestamp"), "transaction_id", "left")
 
 
 def _urgency():
     return [severity_rank("severity").asc(), F.col("alert_timestamp").desc(), F.col("alert_no").desc()]
 
 
-def alert_queue(alerts: DataFrame, customers: DataFrame, txns: DataFrame, limit: int = 100) -> DataFrame:
+def alert_queue(alerts: DataFrame, customers: DataFrame, txn_log: DataFrame, limit: int = 100) -> DataFrame:
     """The most urgent alerts (any status) with customer and transaction details."""
-    top = _alerts_with_details(alerts, customers, txns).orderBy(*_urgency()).limit(limit)
+    top = _with_transactions(_with_customers(alerts, customers).orderBy(*_urgency()).limit(limit), txn_log)
     w = Window.orderBy(*_urgency())
     return top.select(
         F.row_number().over(w).cast("int").alias("position"), "alert_no", "transaction_id", "customer_id",
@@ -144,20 +148,36 @@ def alert_queue(alerts: DataFrame, customers: DataFrame, txns: DataFrame, limit:
     )
 
 
-def open_alerts_view(alerts: DataFrame, customers: DataFrame, txns: DataFrame) -> DataFrame:
+def open_alerts_view(alerts: DataFrame, customers: DataFrame, txn_log: DataFrame) -> DataFrame:
     """Open alerts with customer details and the linked transaction, ranked by severity then recency."""
-    joined = _alerts_with_details(alerts.filter(F.col("status") == "OPEN"), customers, txns).select(
+    joined = _with_transactions(_with_customers(alerts.filter(F.col("status") == "OPEN"), customers), txn_log).select(
         "alert_no", "alert_type", "severity", "description", "alert_timestamp", "customer_name", "pan_number",
         "risk_score", "amount", "transaction_type", "transaction_timestamp",
     )
     return dense_key(joined, _urgency(), "sort_rank")
 
 
-def transactions_with_parties(txns: DataFrame, accounts: DataFrame, customers: DataFrame,
+def latest_transactions(txn_log: DataFrame, limit: int) -> DataFrame:
+    """The latest transactions of the feed, each once.
+
+    Copies are removed among the latest rows only.  More rows are taken as long as
+    copies leave too few transactions.
+    """
+    order = [F.col("transaction_timestamp").desc(), F.col("transaction_id").desc()]
+    taken = 2 * limit
+    while True:
+        ids = txn_log.select("transaction_timestamp", "transaction_id").orderBy(*order).limit(taken)
+        rows, transactions = ids.agg(F.count("*"), F.count_distinct("transaction_id")).first()
+        if transactions >= limit or rows < taken:
+            return distinct_transactions(txn_log.orderBy(*order).limit(taken)).orderBy(*order).limit(limit)
+        taken *= 4
+
+
+def transactions_with_parties(txn_log: DataFrame, accounts: DataFrame, customers: DataFrame,
                               limit: int = 100) -> DataFrame:
     """The latest transactions with sender and receiver names (names joined after the top-k)."""
     order = [F.col("transaction_timestamp").desc(), F.col("transaction_id").desc()]
-    top = txns.orderBy(*order).limit(limit)
+    top = latest_transactions(txn_log, limit)
     names = accounts.join(customers.select("customer_id", "full_name"), "customer_id").select("account_no", "full_name")
     fr = names.select(F.col("account_no").alias("from_account_no"), F.col("full_name").alias("from_name"))
     to = names.select(F.col("account_no").alias("to_account_no"), F.col("full_name").alias("to_name"))
@@ -251,17 +271,17 @@ def run_dashboard_counters(spark, base_dir: str) -> DataFrame:
 
 def run_alert_queue(spark, base_dir: str) -> DataFrame:
     b = Bank(spark, base_dir)
-    return alert_queue(b.aml_alert, b.account_holder, b.transactions)
+    return alert_queue(b.aml_alert, b.account_holder, b.txn_log)
 
 
 def run_open_alerts_view(spark, base_dir: str) -> DataFrame:
     b = Bank(spark, base_dir)
-    return open_alerts_view(b.aml_alert, b.account_holder, b.transactions)
+    return open_alerts_view(b.aml_alert, b.account_holder, b.txn_log)
 
 
 def run_transactions_with_parties(spark, base_dir: str) -> DataFrame:
     b = Bank(spark, base_dir)
-    return transactions_with_parties(b.transactions, b.bank_account, b.account_holder)
+    return transactions_with_parties(b.txn_log, b.bank_account, b.account_holder)
 
 
 def run_audit_trail_report(spark, base_dir: str) -> DataFrame:
@@ -275,9 +295,9 @@ def run_transaction_lookup(spark, base_dir: str, transaction_id: int = DEFAULT_L
 
 def run_customer_transactions_latest(spark, base_dir: str) -> DataFrame:
     b = Bank(spark, base_dir)
-    return customer_transactions_latest(b.transactions, b.bank_account)
+    return customer_transactions_latest(b.txn_log, b.bank_account)
 
 
 def run_customer_360(spark, base_dir: str, customer_id: str = DEFAULT_360_CUSTOMER) -> DataFrame:
     b = Bank(spark, base_dir)
-    return customer_360(customer_id, b.account_holder, b.bank_account, b.aml_alert, b.transactions)
+    return customer_360(customer_id, b.account_holder, b.bank_account, b.aml_alert, b.txn_log)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import round_half_up, utc_instant
 from ..operators.tables import upsert
-from ..session import default_output
+from ..session import checkpoint_dir, default_output
 from ..sources.tables import Bank
 
 PROFILE_WINDOW_DAYS = 60
@@ -160,7 +160,8 @@ def run_nightly_daily_summary(spark, base_dir: str, as_of=DEFAULT_AS_OF, table:
     """Summarise the day before ``as_of`` and upsert it into the summary table."""
     day = _as_date(as_of) - dt.timedelta(days=1)
     txns = Bank(spark, base_dir).transactions_between(day, day + dt.timedelta(days=1))
-    result = daily_summaries(txns, day)
+    checkpoint_dir(spark)
+    result = daily_summaries(txns, day).checkpoint(eager=True)
     table = table or default_output(spark, "daily_transaction_summary", base_dir)
     upsert(spark, result, table, ["account_no", "summary_date"], partition_by=["summary_date"])
     return result
@@ -169,7 +170,8 @@ def run_nightly_daily_summary(spark, base_dir: str, as_of=DEFAULT_AS_OF, table:
 def run_daily_summary_backfill(spark, base_dir: str, table: str | None = None) -> DataFrame:
     """Summaries for every day of the feed in one pass, written by dynamic overwrite per day."""
     from ..operators.tables import replace_partitions
-    result = daily_summaries(Bank(spark, base_dir).transactions)
+    checkpoint_dir(spark)
+    result = daily_summaries(Bank(spark, base_dir).transactions).checkpoint(eager=True)
     table = table or default_output(spark, "daily_transaction_summary", base_dir)
     replace_partitions(result, table, ["summary_date"])
     return result
@@ -186,7 +188,8 @@ def run_nightly_behavior_profile(spark, base_dir: str, as_of=DEFAULT_AS_OF, tabl
     b = Bank(spark, base_dir)
     as_of = _as_date(as_of)
     since = as_of - dt.timedelta(days=PROFILE_WINDOW_DAYS)
-    fresh = behavior_profiles(b.account_holder, b.bank_account, b.transactions_between(since, None), as_of)
+    checkpoint_dir(spark)
+    fresh = behavior_profiles(b.account_holder, b.bank_account, b.transactions_between(since, None), as_of).checkpoint(eager=True)
     table = table or default_output(spark, "customer_behavior_profile", base_dir)
     run_ts = run_ts or dt.datetime.combine(as_of, dt.time(2, 0))
     merge_profiles(spark, fresh, table, b.behavior_profile, run_ts)

@@ -40,7 +40,7 @@ def test_trailing_windows_match_sliding_frames(spark, bursty, batch_rows):
         sums = trailing_sums(bursty, ["acct"], "ts_us", frame,
                              {"n": F.when(F.col("amount").isNotNull(), 1).otherwise(0),
                               "s": F.coalesce(F.col("amount"), F.lit(0))}, bucket_us=2 * frame)
-        got = trailing_max(sums, ["acct"], "ts_us", frame, F.col("amount"), "m", bucket_us=2 * frame)
+        got = trailing_max(sums, ["acct"], "ts_us", frame, F.col("amount"), "m")
         got = {r.id: (r.n, r.s, r.m) for r in got.select("id", "n", "s", "m").collect()}
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
