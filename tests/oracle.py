@@ -43,7 +43,7 @@ def _norm(v):
         return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, bool):
         return int(v)
-    if hasattr(v, "item"):
+    if getattr(v, "ndim", 0) == 0 and hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
