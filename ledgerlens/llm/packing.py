@@ -60,6 +60,13 @@ class WordEncoder:
         for word in set(words).difference(plain):  # a special token's own text
             self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _is_word(self, stem: str) -> bool:
+        """Whether ``stem`` is read as letters only, so that a mark behind it stands apart.
+
+        Some letters are read as a letter and a combining sign, which stays with the mark.
+        """
+        return stem.isalpha() and (stem.isascii() or self.tokenizer.normalizer is None or self.tokenizer.normalizer.normalize_str(stem).isalpha())
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit numbers."""
         # The vocabulary is lower case.  Lowering A-Z here saves merging a word once for each spelling.
@@ -67,7 +74,7 @@ class WordEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = set().union(*split).difference(self.known)
-        marked = [(w, stem) for w in new if (stem := w.rstrip(MARKS)) != w and stem.isalpha()]
+        marked = [(w, stem) for w in new if (stem := w.rstrip(MARKS)) != w and self._is_word(stem)]
         new.difference_update(w for w, _ in marked)
         new.update(part for w, stem in marked for part in (stem, w[len(stem):]) if part not in self.known)
         self._learn(list(new))

@@ -47,6 +47,16 @@ def test_pieces_restore_every_document(docs, rows):
     assert pieces == {i: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1], "<u4").tobytes() for i, t in rows}
 
 
+def test_ids_of_every_letter_before_a_mark():
+    definition = open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8").read()
+    letters = [chr(c) for c in range(0x110000) if chr(c).isalpha() and not 0x3400 <= c < 0xD7A4 and c < 0x20000]
+    words = [f"{a}{mark}" for a in letters for mark in (".", ",")] + [f"ab{a}!" for a in letters] + ["BELEDİYESİ.", "İstanbul,"]
+    texts = [" ".join(words[k:k + 200]) for k in range(0, len(words), 200)]
+    want = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    got = packing.WordEncoder(definition)(texts)
+    assert all(ids == np.array(w.ids, "<u4").tobytes() for ids, w in zip(got, want, strict=True))
+
+
 def test_token_counts_match_the_tokenizer(docs, rows):
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     got = by_id(tokencount.count_tokens(docs, tokenizer_path("byte_bpe_50k.json")))
