@@ -28,7 +28,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from .keycounts import bucket_bounds, joined
 from .suffixmerge import decode, front_code, merge_runs
 from .tables import read_table
-from .textscan import byte_runs, least_places, mix64, powers
+from .textscan import byte_runs, found_in, least_places, mix64, powers
 
 LENGTH, GRAM = 50, 20
 REACH = LENGTH - GRAM  # bytes that a string may have before its anchor
@@ -167,7 +167,7 @@ def shared_anchors(texts: DataFrame, buckets: int, anchors_of: Callable[[np.ndar
         out = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
         for settled, keys, anchors in parts:
             if not settled:
-                anchors = anchors[np.isin(anchors >> np.uint64(16), known)]
+                anchors = anchors[found_in(anchors >> np.uint64(16), known)]
             out.append((keys[(anchors & np.uint64(0xFFFF)).astype(np.int64)], anchors >> np.uint64(16)))
         return parcels(*map(np.concatenate, zip(*out, strict=True)), buckets)
 
@@ -175,6 +175,14 @@ def shared_anchors(texts: DataFrame, buckets: int, anchors_of: Callable[[np.ndar
     return by_text(sent.groupBy("bucket").applyInArrow(match, _PARCELS), "anchors")
 
 
+def at_shared_anchors(grams: np.ndarray, place: np.ndarray, text: np.ndarray, known: list[bytes]) -> np.ndarray:
+    """Which strings have an anchor that is ``known`` to be shared; ``place`` and ``text`` are each string's anchor and text."""
+    wanted = np.sort(np.concatenate([np.frombuffer(a, np.uint64) | np.uint64(k << 48) for k, a in enumerate(known)]))
+    first = np.flatnonzero(np.diff(place, prepend=-1))  # neighbours with one anchor are looked up once
+    hit = found_in(grams[place[first]] >> np.uint64(16) | text[first].astype(np.uint64) << np.uint64(48), wanted)
+    return np.repeat(hit, np.diff(np.append(first, len(place))))
+
+
 def repeated_strings(texts: DataFrame, buckets: int) -> DataFrame:
     """``key`` and ``ranges``: starts of the strings in each text that a document with a smaller id has too."""
 
@@ -186,9 +194,7 @@ def repeated_strings(texts: DataFrame, buckets: int) -> DataFrame:
             for low, high, raw, offsets in byte_runs(batch.column("text")):
                 start, place, grams = anchored(raw, offsets)
                 text = np.searchsorted(offsets, start, "right") - 1
-                wanted = [np.frombuffer(a, np.uint64) | np.uint64(k << 48) for k, a in enumerate(known[low:high])]
-                mine = grams[place] >> np.uint64(16) | text.astype(np.uint64) << np.uint64(48)
-                hit = np.isin(mine, np.concatenate(wanted))
+                hit = at_shared_anchors(grams, place, text, known[low:high])
                 start, place, text = start[hit], place[hit], text[hit]
                 parts.append((names[low:high], ids[low:high], raw, offsets, start, place, text, run_hashes(raw, LENGTH)[start], grams[place]))
                 size += len(raw)

@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from .repeats import by_text, parcels, shared_anchors
+from .repeats import at_shared_anchors, by_text, parcels, shared_anchors
 from .tables import read_table
-from .textscan import EXACT_CODES, byte_runs, least_places, mix64, shingle_hashes, word_hashes
+from .textscan import EXACT_CODES, byte_runs, found_in, joined_ranges, least_places, mix64, shingle_hashes, word_hashes
 
 WINDOW, GRAM = 13, 5
 SUBTREE = 2_000_000  # windows in a group whose tree is built at once
@@ -111,11 +111,6 @@ def _ranges(keys: np.ndarray, text: np.ndarray, start: np.ndarray) -> tuple[np.n
     return keys[first >> 32], np.stack([first, last], axis=1).astype(np.int32).view(np.uint64).reshape(-1)
 
 
-def _span_index(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers from each ``begin`` on, ``sizes`` many, joined."""
-    return np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-
-
 def _send_passages(chunk: list[tuple[np.ndarray, ...]], buckets: int) -> pa.RecordBatch:
     """Compare the windows of a task's texts, and make a row for each bucket of passages that lost to no text here."""
     lengths = [len(part[0]) for part in chunk]
@@ -137,7 +132,7 @@ def _send_passages(chunk: list[tuple[np.ndarray, ...]], buckets: int) -> pa.Reco
     for b in np.flatnonzero(np.diff(cuts)).tolist():
         mine = order[cuts[b]:cuts[b + 1]]
         at = opens[mine]
-        passage = words[_span_index(starts[at], windows[mine] + WINDOW - 1)]
+        passage = words[joined_ranges(starts[at], windows[mine] + WINDOW - 1)]
         rows.append((b, None, None, *(x.tobytes() for x in (passage, windows[mine], docs[at], keys[at], inside[at]))))
     columns = zip(*rows, strict=True) if rows else [()] * 8
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32(), *[pa.binary()] * 7], strict=True)],
@@ -158,8 +153,7 @@ def repeated_passages(texts: DataFrame, buckets: int) -> DataFrame:
             for low, high, raw, offsets in byte_runs(batch.column("text")):
                 words, first = word_hashes(raw, offsets, codes=EXACT_CODES)
                 starts, text, places, grams = anchored_windows(words, first)
-                wanted = np.concatenate([np.frombuffer(a, np.uint64) | np.uint64(k << 48) for k, a in enumerate(known[low:high])])
-                hit = np.isin(grams[places] >> np.uint64(16) | text.astype(np.uint64) << np.uint64(48), wanted)
+                hit = at_shared_anchors(grams, places, text, known[low:high])
                 starts, text, places = starts[hit], text[hit], places[hit]
                 if len(starts):
                     chunk.append((words, starts, places, grams[places], ids[low:high][text], keys[low:high][text], starts - first[text]))
@@ -174,10 +168,10 @@ def repeated_passages(texts: DataFrame, buckets: int) -> DataFrame:
         column = lambda name, kind: np.frombuffer(b"".join(x for x in table[name].to_pylist() if x), kind)
         windows = column("windows", np.int64)
         lengths = windows + WINDOW - 1
-        starts = _span_index(np.cumsum(lengths) - lengths, windows)
+        starts = joined_ranges(np.cumsum(lengths) - lengths, windows)
         lost = repeated_windows(column("words", np.uint64), starts, np.repeat(column("docs", np.int64), windows))
         known, text = np.unique(column("keys", np.int64), return_inverse=True)
-        keys, ranges = _ranges(known, np.repeat(text, windows)[lost], _span_index(column("starts", np.int64), windows)[lost])
+        keys, ranges = _ranges(known, np.repeat(text, windows)[lost], joined_ranges(column("starts", np.int64), windows)[lost])
         return parcels(np.append(column("lost_keys", np.int64), keys), np.append(column("lost_ranges", np.uint64), ranges), buckets)
 
     sent = texts.mapInArrow(collect, _PASSAGES)

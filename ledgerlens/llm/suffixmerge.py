@@ -76,5 +76,9 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, i
         shared[best], heads[best] = following or (-1, None)
         node = (width + best) >> 1
         while node:
-            best, losers[node] = play(best, losers[node])
+            other = losers[node]
+            if shared[best] == shared[other]:
+                best, losers[node] = play(best, other)
+            elif shared[best] < shared[other]:
+                best, losers[node] = other, best
             node >>= 1

@@ -100,6 +100,18 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = NOT_
     return mix64((sums[end] - sums[start]) * down[start]), np.searchsorted(start, offsets)
 
 
+def found_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def joined_ranges(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each ``begin`` on, ``sizes`` many, joined."""
+    return np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def least_places(hashes: np.ndarray, span: int) -> np.ndarray:
     """Place of the smallest of each ``span`` neighbouring hashes, judged by their upper 33 bits; the first of equal ones."""
     place = np.uint64((1 << 31) - 1)
