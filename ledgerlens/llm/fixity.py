@@ -52,7 +52,7 @@ def record_hashes(pages: DataFrame) -> DataFrame:
 def merkle_levels(records: DataFrame, depth: int) -> DataFrame:
     """All nodes above the records: ``archive, level, position, start, end, hash``; level 0 is the records."""
     level = records.select("archive", F.lit(0).alias("level"), "position", "start", (F.col("start") + F.col("length")).alias("end"),
-                           F.sha2(F.concat_ws(":", "start", "length", "hash"), 256).alias("hash"))
+                           "hash")
     levels = [level]
     for k in range(1, depth + 1):
         child = F.struct("position", "hash")
@@ -69,7 +69,7 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
 
     ``first`` and ``second`` are results of ``record_hashes``.  Returns
     ``archive, position, start, page_id, replica_page_id, status``: ``changed``
-    where both have a record at the place, ``missing`` or ``added`` where only
+    where both have a record of the page, ``missing`` or ``added`` where only
     the first or only the second has one.  Equal replicas, and two empty ones,
     give no rows.
     """
@@ -92,10 +92,21 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
             F.when(F.col("position").isNull(), F.col("archive_b")).otherwise(F.col("archive")).alias("in_archive"),
             F.coalesce("position", "position_b").alias("parent")))
     here = [F.col("archive").eqNullSafe(F.col("in_archive")), F.col("position") == F.col("parent")]
-    mine = wrong.join(first, here, "left").select("in_archive", "parent", "start", "page_id")
-    theirs = second.select(F.col("archive").alias("archive_b"), F.col("position").alias("position_b"), F.col("start").alias("start_b"), F.col("page_id").alias("replica_page_id"))
-    there = [F.col("in_archive").eqNullSafe(F.col("archive_b")), F.col("parent") == F.col("position_b")]
-    status = F.when(F.col("start").isNull(), "added").when(F.col("start_b").isNull(), "missing").otherwise("changed")
-    return mine.join(theirs, there, "left").select(
-        F.col("in_archive").alias("archive"), F.col("parent").alias("position"), F.coalesce("start", "start_b").alias("start"),
-        "page_id", "replica_page_id", status.alias("status"))
+    mine, theirs = (x.join(wrong, here, "left_semi") for x in (first, second))
+    # A lost or added record moves those behind it.  They are found again by their hash; what is left is matched by id.
+    moved = _paired(mine, theirs, ["archive", "page_id", "hash"])
+    left = [moved.where(F.col(f"{other}.position").isNull()).select(f"{side}.*").where("position is not null") for side, other in (("mine", "theirs"), ("theirs", "mine"))]
+    status = F.when(F.col("mine").isNull(), "added").when(F.col("theirs").isNull(), "missing").otherwise("changed")
+    return _paired(*left, ["archive", "page_id"]).select(
+        *[F.when(F.col("mine").isNull(), F.col(f"theirs.{c}")).otherwise(F.col(f"mine.{c}")).alias(c) for c in ("archive", "position", "start")],
+        F.col("mine.page_id").alias("page_id"), F.col("theirs.page_id").alias("replica_page_id"), status.alias("status"))
+
+
+def _paired(mine: DataFrame, theirs: DataFrame, keys: list[str]) -> DataFrame:
+    """Records of both replicas side by side, as ``mine`` and ``theirs``: the n-th of equal ``keys`` with the n-th, null where one side has none."""
+    sides = []
+    for side, records in (("mine", mine), ("theirs", theirs)):
+        turn = F.row_number().over(Window.partitionBy(*keys).orderBy("position"))
+        sides.append(records.select(F.struct(*records.columns).alias(side), *[F.col(k).alias(f"{side}_{k}") for k in keys], turn.alias(f"{side}_turn")))
+    same = [F.col(f"mine_{k}").eqNullSafe(F.col(f"theirs_{k}")) for k in (*keys, "turn")]
+    return sides[0].join(sides[1], same, "full").select("mine", "theirs")

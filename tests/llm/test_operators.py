@@ -234,6 +234,19 @@ def test_audit_descends_to_the_damage(spark):
     assert fixity.audit(fixity.record_hashes(pages), fixity.record_hashes(pages)).count() == 0
 
 
+def test_audit_reports_only_damaged_records(spark):
+    # Made-up damage that moves all records behind it: a page that grew, one lost, one twice, and pages without an id.
+    pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.concat(F.lit("page "), "id").alias("html"))
+    odd = spark.createDataFrame([(None, "a", "x"), (None, "b", None), (5, None, "again")], "page_id long, url string, html string")
+    first = pages.union(odd)
+    grown = F.when(F.col("page_id") == 100, F.lit("a much longer page than before")).otherwise(F.col("html"))
+    second = pages.withColumn("html", grown).where("page_id <> 1500").union(odd.where("url is null or url = 'a'")).union(pages.where("page_id = 2000"))
+    got = fixity.audit(fixity.record_hashes(first), fixity.record_hashes(second)).collect()
+    assert {(r.page_id, r.replica_page_id, r.status) for r in got} == {
+        (100, 100, "changed"), (1500, None, "missing"), (None, None, "missing"), (None, 2000, "added")} and len(got) == 4
+    assert fixity.audit(fixity.record_hashes(first.limit(0)), fixity.record_hashes(first.limit(0))).count() == 0
+
+
 ODD = {
     "near duplicates": neardup.keep_one_of_each_group,
     "packing": packing.pack_documents,
