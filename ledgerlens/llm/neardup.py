@@ -35,6 +35,7 @@ MIN_SIMILARITY_PERCENT = 75
 SIGNATURE_FLOOR = 0.55  # five standard deviations under the threshold
 BUCKET_BLOCK = 512  # signatures of one side of a comparison
 CLUSTER_BLOCK = 400_000  # shingles of one side of a comparison
+CLUSTER_TEXTS = 1024  # and texts, since memory grows with the square of their number
 
 _RNG = np.random.default_rng(5)
 _SCALE = (_RNG.integers(0, 1 << 31, BANDS * BAND_ROWS, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
@@ -219,10 +220,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     clusters = connected_components(likely).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     clusters = settle(clusters.unionByName(clusters.select(F.col("cluster").alias("doc_id"), "cluster").distinct()))
-    sizes = clusters.join(heads.select("doc_id", "n_shingles"), "doc_id").groupBy("cluster").agg(F.sum("n_shingles").alias("n"))
+    sizes = clusters.join(heads.select("doc_id", "n_shingles"), "doc_id").groupBy("cluster").agg(
+        F.ceil(F.greatest(F.sum("n_shingles") / CLUSTER_BLOCK, F.count("*") / CLUSTER_TEXTS)).alias("n_blocks"))
     sets = texts.join(clusters, "doc_id", "left_semi").mapInArrow(_with_sets, "doc_id long, shingles binary")
     clustered = sets.join(clusters, "doc_id").join(sizes, "cluster")
-    links = compare_groups(in_blocks(clustered, "cluster", F.ceil(F.col("n") / CLUSTER_BLOCK)), "cluster", "shingles", true_links)
+    links = compare_groups(in_blocks(clustered, "cluster", F.col("n_blocks")), "cluster", "shingles", true_links)
     same_id = members.where("head <> doc_id").select(F.col("doc_id").alias("u"), F.col("head").alias("v"))
     repeated = members.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
     links = links.unionByName(same_id.join(repeated, F.col("u") == F.col("doc_id"), "left_semi"))
