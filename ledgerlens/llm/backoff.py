@@ -62,14 +62,22 @@ def log_chances(codes: np.ndarray, short: tuple[np.ndarray, np.ndarray], long: t
     return np.log10(chance)
 
 
+def whole_contexts(codes: np.ndarray, seen: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Of sorted strings of one length, those whose context, all bytes but the last, was seen ``least`` times."""
+    _, own = np.unique(codes >> np.uint64(8), return_inverse=True)
+    kept = np.bincount(own, seen)[own] >= least
+    return codes[kept], seen[kept]
+
+
 class Automaton:
-    """``grams[n]`` holds sorted codes and counts of the byte strings of length ``n`` that the model keeps.
+    """``grams[n]`` holds sorted codes and counts of byte strings of length ``n``.
 
-    If strings were left out, ``longest`` gives the log10 probabilities of those
-    of ``ORDER`` bytes under the whole model; a byte that ends no such string reads as NaN.
+    Of a context that is held, every string seen is held, and so are all shorter
+    endings of the context.  A byte without an arc was therefore never seen in
+    that context, and the failure arc gives its exact probability.
     """
 
-    def __init__(self, grams: dict[int, tuple[np.ndarray, np.ndarray]], longest: np.ndarray | None = None) -> None:
+    def __init__(self, grams: dict[int, tuple[np.ndarray, np.ndarray]]) -> None:
         contexts = {n: np.unique(grams[n + 1][0] >> np.uint64(8)) for n in range(1, ORDER) if n + 1 in grams}
         base, first = {0: ROOT}, 1
         for n, codes in contexts.items():
@@ -86,44 +94,48 @@ class Automaton:
             return out
 
         self.fail, self.weight = np.zeros(first, np.int32), np.zeros(first, np.float32)
+        self.longest = np.zeros(first, bool)
         counts = np.zeros(256)
         if 1 in grams:
             counts[grams[1][0].astype(int)] = grams[1][1]
         kinds = max(1, np.count_nonzero(counts))
         lower = {0: (np.arange(256, dtype=np.uint64), (counts + kinds / 256) / (counts.sum() + kinds))}
-        arcs = [(lower[0][0], lower[0][1], state(lower[0][0], 1))]
+        target = state(lower[0][0], 1)
+        arcs = [(lower[0][0], lower[0][1], target, (target != ROOT) | (counts == 0))]
         for n, codes in contexts.items():
             grams_n, seen = grams[n + 1]
             own = np.searchsorted(codes, grams_n >> np.uint64(8))
-            total = np.bincount(own, seen, len(codes))
-            at = np.minimum(np.searchsorted(grams[n][0], codes), len(grams[n][0]) - 1)
-            without_arc = np.where(grams[n][0][at] == codes, grams[n][1][at] - total, 0)
-            left = LEFT_PER_BYTE * np.bincount(own, minlength=len(codes)) + np.maximum(without_arc, 0)
+            total, left = np.bincount(own, seen, len(codes)), LEFT_PER_BYTE * np.bincount(own, minlength=len(codes))
             short = grams_n & np.uint64((1 << 8 * n) - 1)
             before = lower[n - 1][1][np.searchsorted(lower[n - 1][0], short)]
-            chance = (seen + left[own] * before) / (total + left)[own]
+            within = codes >> np.uint64(8 * (n - 1)) > 0  # zeros stand for what lies before a text and say nothing
+            chance = np.where(within[own], (seen + left[own] * before) / (total + left)[own], before)
             lower[n] = (grams_n, chance)
-            self.weight[base[n]:base[n] + len(codes)] = np.log10(left / (total + left))
-            self.fail[base[n]:base[n] + len(codes)] = state(codes, n - 1)
-            arcs.append(((base[n] + own).astype(np.uint64) << np.uint64(8) | grams_n & np.uint64(255), chance, state(grams_n, min(n + 1, ORDER - 1))))
-        keys, chance, target = map(np.concatenate, zip(*arcs, strict=True))
-        logs = np.log10(chance).astype(np.float32)
-        if longest is not None:
-            logs = np.append(np.full(len(logs) - len(longest), np.nan, np.float32), longest.astype(np.float32))
-        self._store(keys, logs, target.astype(np.int32))
-
-    def _store(self, keys: np.ndarray, logs: np.ndarray, target: np.ndarray) -> None:
+            at, size = slice(base[n], base[n] + len(codes)), min(n + 1, ORDER - 1)
+            self.weight[at] = np.where(within, np.log10(left / (total + left)), 0)
+            self.fail[at] = state(codes, n - 1)
+            self.longest[at] = n == ORDER - 1
+            target = state(grams_n, size)
+            # A line end forgets all before it; otherwise a context that was seen must not be cut short.
+            sure = (target >= base.get(size, first)) | (grams_n & np.uint64(255) == 10)
+            arcs.append(((base[n] + own).astype(np.uint64) << np.uint64(8) | grams_n & np.uint64(255), chance, target, sure))
+        keys, chance, target, sure = map(np.concatenate, zip(*arcs, strict=True))
+        self._store(keys, np.log10(chance).astype(np.float32), target.astype(np.int32), sure)
+
+    def _store(self, keys: np.ndarray, logs: np.ndarray, target: np.ndarray, sure: np.ndarray) -> None:
         """Lay the arcs out in an open hash table that is at most a quarter full."""
         bits = max(10, int(4 * len(keys)).bit_length())
         self.shift, mask = np.uint64(64 - bits), (1 << bits) - 1
         self.keys = np.full(1 << bits, np.uint64(0xFFFFFFFFFFFFFFFF))
         self.logs, self.target = np.zeros(1 << bits, np.float32), np.zeros(1 << bits, np.int32)
+        self.sure = np.zeros(1 << bits, bool)
         left, slot = np.arange(len(keys)), (keys * _SPREAD >> self.shift).astype(np.int64)
         while len(left):
             free = self.keys[slot] == np.uint64(0xFFFFFFFFFFFFFFFF)
             self.keys[slot[free]] = keys[left[free]]
             placed = self.keys[slot] == keys[left]
             self.logs[slot[placed]], self.target[slot[placed]] = logs[left[placed]], target[left[placed]]
+            self.sure[slot[placed]] = sure[left[placed]]
             left, slot = left[~placed], (slot[~placed] + 1) & mask
 
     def _find(self, keys: np.ndarray) -> np.ndarray:
@@ -142,6 +154,8 @@ class Automaton:
     def read(self, stream: np.ndarray) -> np.ndarray:
         """The log10 probability of each byte, read from left to right; every text ends with a line end.
 
+        A byte reads as NaN if it follows a context that was seen but is not held.
+
         The stream is cut into lanes that are read side by side.  A lane first
         reads the bytes before it, as many as a state remembers, and so
         enters its own part in the state of an unbroken reading.
@@ -153,7 +167,7 @@ class Automaton:
         padded[warm:warm + len(stream)] = stream
         lanes = np.lib.stride_tricks.sliding_window_view(padded, warm + width)[::width].T.copy()
         out = np.zeros((width, LANES), np.float32)
-        at = np.full(LANES, ROOT, np.int64)
+        at, sure = np.full(LANES, ROOT, np.int64), np.ones(LANES, bool)
         for t, byte in enumerate(lanes):
             slot = self._find(at.astype(np.uint64) << np.uint64(8) | byte)
             paid = np.zeros(LANES, np.float32)
@@ -163,7 +177,8 @@ class Automaton:
                 at[lost] = self.fail[at[lost]]
                 slot[lost] = self._find(at[lost].astype(np.uint64) << np.uint64(8) | byte[lost])
                 lost = lost[slot[lost] < 0]
-            at = self.target[slot].astype(np.int64)
             if t >= warm:
-                out[t - warm] = paid + self.logs[slot]
+                out[t - warm] = np.where(sure, paid + self.logs[slot], np.nan)
+            at = self.target[slot].astype(np.int64)
+            sure = sure & self.sure[slot] | self.longest[at]
         return out.T.reshape(-1)[:len(stream)]

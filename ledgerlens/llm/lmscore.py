@@ -8,10 +8,11 @@ Three passes, each over all documents:
     and then; all others go to the task that holds their counts.
 3.  The parts of each text's scores are added up.
 
-The automaton holds byte strings that make up at least ``GRAM_SHARE`` of the
-training bytes, so its size is bounded however large the corpus is.  Bytes that
-end a rarer string, or one never seen, are sent to the task that holds the
-counts of such strings, as rare words are; every string counts in the score.
+The automaton holds the contexts that make up at least ``CONTEXT_SHARE`` of the
+training bytes, each with all bytes seen after it, so its size is bounded however
+large the corpus is.  It backs off by failure arcs where a byte was never seen in
+a context.  Bytes after rarer contexts are sent to the task that holds the counts
+of such strings, as rare words are; every string counts in the score.
 """
 
 from __future__ import annotations
@@ -24,14 +25,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .backoff import ORDER, SHORT, Automaton, gram_codes, log_chances
+from .backoff import ORDER, SHORT, Automaton, gram_codes, log_chances, whole_contexts
 from .keycounts import BLOCK_SCHEMA, Tally, add_up, bucket_bounds, joined, total_counts
 from .tables import read_table, settle, texts_by_id
 from .textscan import byte_runs, word_hashes
 
 WORDS, GRAMS = 0, 1
 COMMON_SHARE = 1e-4
-GRAM_SHARE = 5e-7
+CONTEXT_SHARE = 2e-6
 BLOCK_TOKENS = 4_000_000
 _ODD = np.uint64(0x9E3779B1)
 _CODE = np.uint64((1 << 8 * ORDER) - 1)
@@ -102,26 +103,23 @@ def short_strings(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return add_up(found["code"].to_numpy().astype(np.uint64), found["n"].to_numpy())
 
 
-def build_automaton(counts: DataFrame, short: tuple[np.ndarray, np.ndarray], share: float = GRAM_SHARE) -> Automaton:
-    """The automaton over the strings that make up ``share`` of all, with their probabilities under the whole model."""
+def build_automaton(counts: DataFrame, short: tuple[np.ndarray, np.ndarray], share: float = CONTEXT_SHARE) -> Automaton:
+    """The automaton over the contexts that make up ``share`` of all."""
     least = share * short[1].sum()
-    model = counts.sparkSession.sparkContext.broadcast(short)
+    part = lambda codes, seen, n: whole_contexts(*add_up(codes & np.uint64((1 << 8 * n) - 1), seen), least)
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codes, seen in _blocks(batches):
+        for codes, seen in _blocks(batches):  # a block holds all strings of a context of ``SHORT`` bytes or more
             for n in range(SHORT + 1, ORDER + 1):
-                found, total = add_up(codes & np.uint64((1 << 8 * n) - 1), seen)
-                found, total = found[total >= least], total[total >= least]
-                logs = log_chances(found, model.value, (codes, seen)) if n == ORDER else np.zeros(len(found))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), n, np.int32)), pa.array(found.astype(np.int64)), pa.array(total), pa.array(logs)], ["size", "code", "n", "log"])
+                found, total = part(codes, seen, n)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), n, np.int32)), pa.array(found.astype(np.int64)), pa.array(total)], ["size", "code", "n"])
 
-    kept = counts.where(F.col("kind") == GRAMS).select("keys", "counts").mapInArrow(frequent, "size int, code long, n long, log double").toArrow()
+    kept = counts.where(F.col("kind") == GRAMS).select("keys", "counts").mapInArrow(frequent, "size int, code long, n long").toArrow()
     kept = kept.sort_by([("size", "ascending"), ("code", "ascending")])
-    size, code, n, log = (kept[c].to_numpy() for c in ("size", "code", "n", "log"))
-    grams = {k: add_up(short[0] & np.uint64((1 << 8 * k) - 1), short[1]) for k in range(1, SHORT + 1)}
-    grams = {k: (codes[seen >= least], seen[seen >= least]) for k, (codes, seen) in grams.items()}
+    size, code, n = (kept[c].to_numpy() for c in ("size", "code", "n"))
+    grams = {1: add_up(short[0] & np.uint64(255), short[1])} | {k: part(*short, k) for k in range(2, SHORT + 1)}
     grams |= {k: (code[size == k].astype(np.uint64), n[size == k]) for k in range(SHORT + 1, ORDER + 1)}
-    return Automaton({k: (codes, seen.astype(float)) for k, (codes, seen) in grams.items() if len(codes)}, log[size == ORDER])
+    return Automaton({k: (codes, seen.astype(float)) for k, (codes, seen) in grams.items() if len(codes)})
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

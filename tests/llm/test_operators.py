@@ -162,6 +162,33 @@ def test_automaton_probabilities_sum_to_one():
         assert math.isclose(sum(10.0 ** x for x in last), 1, rel_tol=1e-4)
 
 
+def test_frequent_contexts_back_off_exactly(rows):
+    from ledgerlens.llm import backoff
+
+    texts = [(t or "").encode() for _, t in rows] * 2 + [b"odd \0 bytes\0", b""]
+    stream = lmscore.byte_stream(texts)[0]
+    codes = backoff.gram_codes(stream)
+    grams = {n: tuple(np.unique(codes & np.uint64((1 << 8 * n) - 1), return_counts=True)) for n in range(1, backoff.ORDER + 1)}
+    unseen = lmscore.byte_stream([t[::-1] for t in texts] + texts)[0]
+    whole = backoff.Automaton(grams).read(unseen)
+    code = backoff.gram_codes(unseen)
+    assert np.allclose(whole, backoff.log_chances(code, grams[backoff.SHORT], grams[backoff.ORDER]), atol=1e-4)
+    part = backoff.Automaton({n: g if n == 1 else backoff.whole_contexts(*g, 40) for n, g in grams.items()})
+    read = part.read(unseen)
+    known = ~np.isnan(read)
+    assert 0.1 < known.mean() < 1 and np.allclose(read[known], whole[known], atol=1e-4)
+    part.weight -= 1
+    assert (part.read(unseen)[known] < read[known] - 0.5).sum() > 100
+
+
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "CLUSTER_TEXTS", 7)
+    words = [f"w{k}" for k in range(60)]
+    texts = [(i, " ".join([*words[:50], *(f"{i}x{k}" for k in range(3))])) for i in range(40)]  # made-up near copies
+    got = by_id(neardup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert {r.component_id for r in got.values()} == {0} and len(got) == 40
+
+
 def test_license_scan(spark):
     texts = ["Licensed under the Apache License, Version 2.0.", "CC-BY, cc by; all rights reserved", "gpl", "", None,
              "GNU General Public License version 3 or any later version"]
