@@ -140,9 +140,9 @@ def account_touches(screened: DataFrame, accounts: DataFrame) -> DataFrame:
 # Rules
 
 
-def large_transaction_alerts(screened: DataFrame) -> DataFrame:
-    """Scored transactions of at least 10 lakh; 50 lakh or more is CRITICAL."""
-    return screened.filter(F.col("scored") & (F.col("amount") >= _lit_money(LARGE_AMOUNT))).select(
+def large_transaction_alerts(screened: DataFrame, least: Decimal = LARGE_AMOUNT) -> DataFrame:
+    """Scored transactions of at least ``least``, 10 lakh by default; 50 lakh or more is CRITICAL."""
+    return screened.filter(F.col("scored") & (F.col("amount") >= _lit_money(least))).select(
         F.lit("LARGE_TRANSACTION").alias("alert_type"),
         F.when(F.col("large"), F.lit("CRITICAL")).otherwise(F.lit("HIGH")).alias("severity"),
         F.col("transaction_id").alias("trigger_txn_id"),
@@ -168,7 +168,8 @@ def blacklist_alerts(screened: DataFrame) -> DataFrame:
     )
 
 
-def structuring_alerts(screened: DataFrame, bucket_hours: int = 96) -> DataFrame:
+def structuring_alerts(screened: DataFrame, bucket_hours: int = 96, min_total: Decimal = STRUCTURING_MIN_TOTAL,
+                       max_single: Decimal = STRUCTURING_MAX_SINGLE) -> DataFrame:
     """Senders whose trailing 24 hours hold 3+ live transfers totalling 10 lakh+, each below 10 lakh.
 
     Fires again on every later transfer while the condition holds.  "Each
@@ -183,7 +184,7 @@ def structuring_alerts(screened: DataFrame, bucket_hours: int = 96) -> DataFrame
     live_eff = is_live("effective_status")
     live_prov = is_live("provisional_status")
     own_swap = live_prov & ~live_eff
-    big = F.col("amount") >= _lit_money(STRUCTURING_MAX_SINGLE)
+    big = F.col("amount") >= _lit_money(max_single)
     frame = STRUCTURING_WINDOW_HOURS * MICROS_PER_HOUR
     bucket = bucket_hours * MICROS_PER_HOUR
     measures = {
@@ -204,10 +205,10 @@ def structuring_alerts(screened: DataFrame, bucket_hours: int = 96) -> DataFrame
     judged = trailing_max(judged, ["from_account_no"], "ts_us", frame, F.when(live_eff, F.col("amount")), "_max")
     with_max = judged.filter(
         (F.col("txn_count") >= STRUCTURING_MIN_COUNT)
-        & (F.col("total_24h") >= F.lit(STRUCTURING_MIN_TOTAL))
+        & (F.col("total_24h") >= F.lit(min_total))
         & (F.col("_bigs") == 0)
     )
-    max_single = F.greatest(F.col("_max"), F.when(own_swap, F.col("amount")))
+    largest = F.greatest(F.col("_max"), F.when(own_swap, F.col("amount")))
     return with_max.select(
         F.lit("STRUCTURING").alias("alert_type"),
         F.lit("CRITICAL").alias("severity"),
@@ -216,7 +217,7 @@ def structuring_alerts(screened: DataFrame, bucket_hours: int = 96) -> DataFrame
         "customer_id",
         F.col("from_account_no").alias("account_no"),
         "txn_count", "total_24h",
-        max_single.cast("decimal(15,2)").alias("max_single"),
+        largest.cast("decimal(15,2)").alias("max_single"),
         F.col("transaction_timestamp").alias("alert_ts"),
     )
 
@@ -269,22 +270,22 @@ def _rapid_windows(touches: DataFrame, bucket_hours: int) -> DataFrame:
     return windowed.withColumn("inflow_2h", inflow).withColumn("outflow_2h", outflow)
 
 
-def _rapid_filter(df: DataFrame) -> DataFrame:
+def _rapid_filter(df: DataFrame, min_inflow: Decimal = RAPID_MIN_INFLOW) -> DataFrame:
     ratio = round_half_up(F.col("outflow_2h") / F.col("inflow_2h"), 2, 38)
     return (
-        df.filter((F.col("inflow_2h") >= F.lit(RAPID_MIN_INFLOW)) & F.col("outflow_2h").isNotNull())
+        df.filter((F.col("inflow_2h") >= F.lit(min_inflow)) & F.col("outflow_2h").isNotNull())
         .withColumn("ratio", ratio)
         .filter(F.col("ratio") >= F.lit(RAPID_MIN_RATIO))
     )
 
 
-def rapid_movement_alerts(touches: DataFrame, bucket_hours: int = 24) -> DataFrame:
+def rapid_movement_alerts(touches: DataFrame, bucket_hours: int = 24, min_inflow: Decimal = RAPID_MIN_INFLOW) -> DataFrame:
     """Receiving accounts that took 5 lakh+ and sent 80%+ of it out within two hours.
 
     Judged when a scored transfer arrives at the account.
     """
     judged = _rapid_windows(touches, bucket_hours).filter(F.col("received") & F.col("scored"))
-    return _rapid_filter(judged).select(
+    return _rapid_filter(judged, min_inflow).select(
         F.lit("RAPID_MOVEMENT").alias("alert_type"),
         F.lit("CRITICAL").alias("severity"),
         F.col("transaction_id").alias("trigger_txn_id"),
@@ -311,7 +312,8 @@ def rapid_movement_any_leg_alerts(touches: DataFrame, customers: DataFrame,
     )
 
 
-def dormant_alerts(touches: DataFrame, bucket_days: int = 7, carried: DataFrame | None = None) -> DataFrame:
+def dormant_alerts(touches: DataFrame, bucket_days: int = 7, carried: DataFrame | None = None,
+                   least: Decimal = DORMANT_MIN_AMOUNT) -> DataFrame:
     """Scored transfers of 1 lakh+ from accounts whose previous completed activity is 90+ days old.
 
     ``carried`` (account_no, carried_ts_us) optionally supplies, per account,
@@ -327,7 +329,7 @@ def dormant_alerts(touches: DataFrame, bucket_days: int = 7, carried: DataFrame
     others_now = F.col("peer_flagged") - F.when(completed, 1).otherwise(0)
     last_us = F.when(others_now > 0, F.col("ts_us")).otherwise(F.col("prior_ts_us"))
     judged = (
-        with_prior.filter(F.col("sent") & F.col("scored") & (F.col("amount") >= _lit_money(DORMANT_MIN_AMOUNT)))
+        with_prior.filter(F.col("sent") & F.col("scored") & (F.col("amount") >= _lit_money(least)))
         .withColumn("last_activity", F.timestamp_micros(last_us))
         .filter(F.col("last_activity").isNotNull())
         .withColumn("days_dormant",
@@ -523,7 +525,8 @@ class AmlRun:
 # Jobs over a folder of operational tables
 
 
-def _run(spark, base_dir: str) -> AmlRun:
+def rules_over(spark, base_dir: str) -> AmlRun:
+    """The rules over the tables of a folder."""
     from ...sources.tables import Bank
     bank = Bank(spark, base_dir)
     return AmlRun(bank.transactions, bank.bank_account, bank.account_holder, bank.watchlist,
@@ -531,48 +534,48 @@ def _run(spark, base_dir: str) -> AmlRun:
 
 
 def run_large_transaction(spark, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).large()
+    return rules_over(spark, base_dir).large()
 
 
 def run_structuring(spark, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).structuring()
+    return rules_over(spark, base_dir).structuring()
 
 
 def run_velocity_spike(spark, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).velocity()
+    return rules_over(spark, base_dir).velocity()
 
 
 def run_rapid_movement(spark, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).rapid()
+    return rules_over(spark, base_dir).rapid()
 
 
 def run_rapid_movement_any_leg(spark, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).rapid_any_leg()
+    return rules_over(spark, base_dir).rapid_any_leg()
 
 
 def run_dormant_account(spark, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).dormant()
+    return rules_over(spark, base_dir).dormant()
 
 
 def run_blacklist_match(spark, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).blacklist()
+    return rules_over(spark, base_dir).blacklist()
 
 
 def run_effective_status(spark, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).effective_status()
+    return rules_over(spark, base_dir).effective_status()
 
 
 def run_account_suspension(spark, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).suspensions()
+    return rules_over(spark, base_dir).suspensions()
 
 
 def run_customer_risk_update(spark, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).risk_updates()
+    return rules_over(spark, base_dir).risk_updates()
 
 
 def run_alert_descriptions(spark, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).described_alerts()
+    return rules_over(spark, base_dir).described_alerts()
 
 
 def run_alerts_of_transfer(spark, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).alerts_of_transfer()
+    return rules_over(spark, base_dir).alerts_of_transfer()

@@ -226,3 +226,37 @@ SELECT trigger_txn_id, customer_id, account_no, inflow_2h, outflow_2h, alert_ts
 VELOCITY_STREAM_SQL = f"""
 SELECT trigger_txn_id, customer_id, z_score, alert_ts FROM ({VELOCITY_ALERTS_SQL})
 """
+
+
+def _at_factor(statement: str, factor: str, *limits: str) -> str:
+    """A rule's statement with its money limits multiplied."""
+    for limit in limits:
+        statement = statement.replace(limit, f"{limit} * {factor}")
+    return statement
+
+
+_BACKTEST_ALERTS = " UNION ALL ".join(
+    f"SELECT alert_type, customer_id, CAST({factor} AS DECIMAL(4, 2)) AS factor FROM ({_at_factor(statement, factor, *limits)})"
+    for factor in ("0.5", "0.8", "1", "1.25", "2")
+    for statement, limits in (
+        (LARGE_TRANSACTION_ALERTS_SQL, ["scored AND amount >= 1000000"]),
+        (STRUCTURING_ALERTS_SQL, ["w.total >= 1000000", "w.mx < 1000000"]),
+        (RAPID_MOVEMENT_ALERTS_SQL, ["f.inflow >= 500000"]),
+        (DORMANT_ALERTS_SQL, ["r.amount >= 100000"])))
+
+THRESHOLD_BACKTEST_SQL = f"""
+WITH found AS ({_BACKTEST_ALERTS}),
+grid AS (
+  SELECT alert_type, CAST(factor AS DECIMAL(4, 2)) AS factor
+  FROM (SELECT unnest(['LARGE_TRANSACTION', 'STRUCTURING', 'RAPID_MOVEMENT', 'DORMANT_ACTIVATED']) AS alert_type),
+       (SELECT unnest([0.5, 0.8, 1, 1.25, 2]) AS factor)),
+who AS (SELECT DISTINCT alert_type, factor, customer_id FROM found WHERE customer_id IS NOT NULL)
+SELECT g.alert_type, g.factor,
+       (SELECT count(*) FROM found f WHERE f.alert_type = g.alert_type AND f.factor = g.factor) AS alert_count,
+       (SELECT count(*) FROM who w WHERE w.alert_type = g.alert_type AND w.factor = g.factor) AS customer_count,
+       (SELECT count(*) FROM who w WHERE w.alert_type = g.alert_type AND w.factor = g.factor
+          AND (w.alert_type, w.customer_id) NOT IN (SELECT (alert_type, customer_id) FROM who WHERE factor = 1)) AS customers_gained,
+       (SELECT count(*) FROM who w WHERE w.alert_type = g.alert_type AND w.factor = 1
+          AND (w.alert_type, g.factor, w.customer_id) NOT IN (SELECT (alert_type, factor, customer_id) FROM who)) AS customers_lost
+FROM grid g
+"""
