@@ -14,6 +14,7 @@ from ..functions.columns import event_micros
 from ..operators.tables import overwrite_table, read_if_exists, replace_partitions
 from ..session import checkpoint_dir
 from ..sources.schemas import SCHEMAS
+from ..sources.tables import MOVEMENT_COLUMNS, distinct_transactions
 
 FINAL_BATCH = 2**62  # greater than the id of any batch
 CYCLE = 16  # batches whose rows wait to be merged together
@@ -50,7 +51,7 @@ class BatchTable:
         if batch_id - batch_id % CYCLE > self.mark:
             self._merge(batch_id - batch_id % CYCLE)
         rows = rows.withColumn("day", self.day).withColumn("batch_id", F.lit(batch_id).cast("long")).select(*self.schema.names)
-        replace_partitions(rows.withColumn("slot", F.lit(batch_id % CYCLE)), f"{self.path}/recent", ["slot"])
+        replace_partitions(rows.withColumn("slot", F.lit(batch_id % CYCLE)), f"{self.path}/recent", ["slot"], clustered=False)
 
     def _merge(self, end: int) -> None:
         """Move the rows of batches before ``end`` to the table by day."""
@@ -63,14 +64,15 @@ class BatchTable:
 
 
 class FeedStore(BatchTable):
-    """Distinct transactions seen by a stream."""
+    """Distinct transactions seen by a stream: who moved how much, and when."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SCHEMAS["txn_log"], "to_date(transaction_timestamp)")
+        self.fields = MOVEMENT_COLUMNS
+        super().__init__(spark, path, StructType([SCHEMAS["txn_log"][c] for c in self.fields]), "to_date(transaction_timestamp)")
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of ``batch`` not seen in earlier batches; return them."""
-        rows = batch.dropDuplicates(["transaction_id"])
+        rows = distinct_transactions(batch.select(*self.fields))
         days = rows.select(self.day.alias("day")).distinct()
         seen = self.read(batch_id).join(days, "day", "left_semi").select("transaction_id")
         self.write(rows.join(seen, "transaction_id", "left_anti"), batch_id)
