@@ -85,15 +85,16 @@ def account_movements(txns: DataFrame, accounts: DataFrame) -> DataFrame:
         "account_no", "transaction_id", "transaction_timestamp", money("to_account_no").alias("amount_in"), money("from_account_no").alias("amount_out"))
 
 
-def monthly_statements(txns: DataFrame, accounts: DataFrame) -> DataFrame:
+def monthly_statements(txns: DataFrame, accounts: DataFrame, lines: DataFrame) -> DataFrame:
     """Opening balance, money in and out and closing balance of every account for every month of the feed.
 
     The stored balance closes the last month, and earlier ones follow by undoing what came after.
+    ``txns`` give the months, so copies do no harm; the money comes from the stored ``lines``.
     """
     month = F.trunc("transaction_timestamp", "month")
     months = txns.filter("transaction_status = 'COMPLETED'").agg(F.min(month).alias("first"), F.max(month).alias("last")).filter("first is not null").select(
         F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
-    sums = account_movements(txns, accounts).groupBy("account_no", month.alias("month")).agg(
+    sums = lines.groupBy("account_no", month.alias("month")).agg(
         F.sum("amount_in").alias("total_in"), F.sum("amount_out").alias("total_out"), F.count("*").alias("txn_count"))
     calendar = months.agg(F.sort_array(F.collect_list("month")).alias("months"))
     every = accounts.select("account_no", "balance").join(calendar).select("account_no", "balance", F.explode("months").alias("month"))
@@ -154,5 +155,7 @@ def run_cash_transaction_report(spark, base_dir: str) -> DataFrame:
 def run_account_monthly_statement(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Statements of all accounts; replaces the table of their lines."""
     b = Bank(spark, base_dir)
-    overwrite_table(statement_lines(b.transactions, b.bank_account), out_dir or default_output(spark, "statement_lines", base_dir), ["year_month"])
-    return monthly_statements(b.transactions, b.bank_account)
+    out_dir = out_dir or default_output(spark, "statement_lines", base_dir)
+    lines = statement_lines(b.transactions, b.bank_account)
+    overwrite_table(lines, out_dir, ["year_month"])
+    return monthly_statements(b.txn_log, b.bank_account, spark.read.schema(lines.schema).parquet(out_dir))
