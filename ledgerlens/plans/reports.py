@@ -27,7 +27,8 @@ def _touches_by_customer(txns: DataFrame, accounts: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(F.filter(F.array("from_account_no", "to_account_no"), lambda a: a.isNotNull()))),
     )
     owners = accounts.select(F.col("account_no").alias("_acct"), "customer_id")
-    return touched.join(owners, "_acct").drop("_acct").dropDuplicates(["customer_id", "transaction_id"])
+    pair = ["customer_id", "transaction_id"]
+    return touched.join(owners, "_acct").drop("_acct").repartition(*pair).dropDuplicates(pair)  # dealt out before they are sorted
 
 
 def _normalised_txn_columns() -> list:
