@@ -226,9 +226,9 @@ def customer_360(customer_id: str, customers: DataFrame, accounts: DataFrame, al
     part_alert = (my_alerts.orderBy(F.col("alert_timestamp").desc(), F.col("alert_no").desc()).limit(n_alerts)
                   .select(F.lit("alert").alias("part"), F.col("alert_no").alias("ref"),
                           F.col("alert_timestamp").alias("ts")))
-    touched = _touches_by_customer(txns, my_accounts)
-    part_txn = (touched.orderBy(F.col("transaction_timestamp").desc(), F.col("transaction_id").desc())
-                .limit(n_txns)
+    mine = F.broadcast(my_accounts.select("account_no"))  # one customer's accounts are few
+    touched = txns.select("transaction_timestamp", "transaction_id", F.explode(F.array("from_account_no", "to_account_no")).alias("account_no")).join(mine, "account_no")
+    part_txn = (latest_transactions(touched, n_txns)
                 .select(F.lit("transaction").alias("part"), F.col("transaction_id").alias("ref"),
                         F.col("transaction_timestamp").alias("ts")))
     return part_acc.unionByName(part_alert).unionByName(part_txn)
