@@ -47,13 +47,15 @@ def trailing_sums(
     frame_us: int,
     measures: dict[str, Column],
     bucket_us: int | None = None,
+    maxima: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Add, per row, the sum of each measure over rows of the same key with ``ts_us`` in ``[t - frame, t]``.
 
     Rows with equal timestamps are all in each other's frame.  Measures are
     additive expressions: use ``when(cond, 1).otherwise(0)`` for counts and
     ``when(cond, amount)`` for conditional sums (empty frames give 0).
-    ``bucket_us`` defaults to four frames.
+    ``bucket_us`` defaults to four frames.  ``maxima`` are added as by ``trailing_max``,
+    bucket by bucket, so they need no shuffle of their own.
     """
     bucket_us = bucket_us or 4 * frame_us
     # Without this, rows that a join has left together by key alone would stay so, a busy key in one task.
@@ -65,7 +67,10 @@ def trailing_sums(
         (F.coalesce(F.sum(m).over(upto), F.lit(0)) - F.coalesce(F.sum(m).over(before), F.lit(0))).alias(name)
         for name, m in measures.items()
     ]
-    return (staged.select("*", *cols).filter(F.col("_wb") == F.col("_wb_home")).drop("_wb", "_wb_home"))
+    framed = staged.select("*", *cols)
+    for name, value in (maxima or {}).items():
+        framed = trailing_max(framed, [*keys, "_wb"], ts_us, frame_us, value, name)
+    return framed.filter(F.col("_wb") == F.col("_wb_home")).drop("_wb", "_wb_home")
 
 
 def trailing_max(df: DataFrame, keys: list[str], ts_us: str, frame_us: int, value: Column, name: str) -> DataFrame:
@@ -101,8 +106,9 @@ def latest_prior(
     row's own timestamp (the row itself included), so callers can treat
     equal-time rows as they need.
     """
-    base = df.withColumn("_lp_flag", F.coalesce(flag, F.lit(False))).withColumn(
-        "_lp_b", F.expr(f"(`{ts_us}` - pmod(`{ts_us}`, {bucket_us})) div {bucket_us}")).repartition(*keys, "_lp_b")
+    bucketed = df.withColumn("_lp_flag", F.coalesce(flag, F.lit(False))).withColumn(
+        "_lp_b", F.expr(f"(`{ts_us}` - pmod(`{ts_us}`, {bucket_us})) div {bucket_us}"))
+    base = bucketed.repartition(*keys, "_lp_b")
     flagged_ts = F.when(F.col("_lp_flag"), F.col(ts_us))
     order = Window.partitionBy(*keys, "_lp_b").orderBy(F.col(ts_us))
     staged = base.select(
@@ -110,7 +116,7 @@ def latest_prior(
         F.max(flagged_ts).over(order.rangeBetween(Window.unboundedPreceding, -1)).alias("_lp_in"),
         F.sum(F.col("_lp_flag").cast("long")).over(order.rangeBetween(0, 0)).alias(peers_col),
     )
-    per_bucket = base.groupBy(*keys, "_lp_b").agg(F.max(flagged_ts).alias("_lp_bmax"))
+    per_bucket = bucketed.groupBy(*keys, "_lp_b").agg(F.max(flagged_ts).alias("_lp_bmax"))
     before = per_bucket.select(
         *keys, "_lp_b",
         F.max("_lp_bmax").over(

@@ -39,7 +39,7 @@ def threshold_backtest(run: rules.AmlRun, factors: list[Decimal] = FACTORS) -> D
         raised(rules.large_transaction_alerts(run.screened, low * rules.LARGE_AMOUNT), "amount", rules.LARGE_AMOUNT),
         raised(rules.structuring_alerts(run.screened, min_total=low * rules.STRUCTURING_MIN_TOTAL, max_single=high * rules.STRUCTURING_MAX_SINGLE),
                "total_24h", rules.STRUCTURING_MIN_TOTAL, F.col("max_single")),
-        raised(rules.rapid_movement_alerts(run.touches, min_inflow=low * rules.RAPID_MIN_INFLOW), "inflow_2h", rules.RAPID_MIN_INFLOW),
+        raised(rules.rapid_movement_alerts(run.touches, run.accounts, min_inflow=low * rules.RAPID_MIN_INFLOW), "inflow_2h", rules.RAPID_MIN_INFLOW),
         raised(rules.dormant_alerts(run.touches, least=low * rules.DORMANT_MIN_AMOUNT), "amount", rules.DORMANT_MIN_AMOUNT),
     ]
     names = [f"f{k}" for k in range(len(factors) + 1)]
@@ -60,4 +60,4 @@ def threshold_backtest(run: rules.AmlRun, factors: list[Decimal] = FACTORS) -> D
 
 def run_threshold_backtest(spark, base_dir: str) -> DataFrame:
     """The backtest over the whole feed."""
-    return threshold_backtest(rules.rules_over(spark, base_dir))
+    return threshold_backtest(rules.rules_over(spark, base_dir).stored())

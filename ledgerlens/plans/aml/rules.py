@@ -28,7 +28,8 @@ from ...functions.columns import (
     MICROS_PER_DAY, MICROS_PER_HOUR, event_micros, is_live, pan_key, round_half_up, thousands,
 )
 from ...operators.joins import asof_latest
-from ...operators.windows import latest_prior, trailing_max, trailing_sums
+from ...operators.windows import latest_prior, trailing_sums
+from ...session import checkpoint_dir
 
 # Thresholds of the rules, in rupees unless stated.
 LARGE_AMOUNT = Decimal("1000000")          # HIGH alert at or above
@@ -115,23 +116,21 @@ def screen_transactions(txns: DataFrame, accounts: DataFrame, customers: DataFra
     )
 
 
-def account_touches(screened: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row per (transaction, bank account it sends from or pays to).
+def account_touches(screened: DataFrame) -> DataFrame:
+    """One row per (transaction, account it sends from or pays to).
 
     A transfer between two accounts gives two rows, a self-transfer one row
-    with both ``sent`` and ``received`` set.  Counterparties outside the bank
-    are dropped here, before any window, since no rule judges them.
-    Adds ``account_no``, ``sent``, ``received`` and the account owner as
-    ``account_customer_id``.
+    with both ``sent`` and ``received`` set.  Accounts of other banks are among
+    them: the rules look up accounts for their alerts only, which are few, so
+    that the feed is not shuffled for it.
+    Adds ``account_no``, ``sent`` and ``received``.
     """
     touched = screened.withColumn(
         "account_no",
         F.explode(F.array_distinct(F.filter(F.array("from_account_no", "to_account_no"), lambda a: a.isNotNull()))),
     )
     return (
-        touched.join(accounts.select("account_no", F.col("customer_id").alias("account_customer_id")),
-                     "account_no")
-        .withColumn("sent", F.coalesce(F.col("from_account_no") == F.col("account_no"), F.lit(False)))
+        touched.withColumn("sent", F.coalesce(F.col("from_account_no") == F.col("account_no"), F.lit(False)))
         .withColumn("received", F.coalesce(F.col("to_account_no") == F.col("account_no"), F.lit(False)))
     )
 
@@ -168,7 +167,7 @@ def blacklist_alerts(screened: DataFrame) -> DataFrame:
     )
 
 
-def structuring_alerts(screened: DataFrame, bucket_hours: int = 96, min_total: Decimal = STRUCTURING_MIN_TOTAL,
+def structuring_alerts(screened: DataFrame, bucket_hours: int = 168, min_total: Decimal = STRUCTURING_MIN_TOTAL,
                        max_single: Decimal = STRUCTURING_MAX_SINGLE) -> DataFrame:
     """Senders whose trailing 24 hours hold 3+ live transfers totalling 10 lakh+, each below 10 lakh.
 
@@ -179,11 +178,9 @@ def structuring_alerts(screened: DataFrame, bucket_hours: int = 96, min_total: D
     rolling maximum in the same pass.
     """
     sent = screened.filter(F.col("scored")).select(
-        "transaction_id", "from_account_no", "customer_id", "amount", "transaction_timestamp", "ts_us",
-        "effective_status", "provisional_status")
-    live_eff = is_live("effective_status")
-    live_prov = is_live("provisional_status")
-    own_swap = live_prov & ~live_eff
+        "transaction_id", "from_account_no", "customer_id", "amount", "ts_us",
+        is_live("effective_status").alias("live"), (is_live("provisional_status") & ~is_live("effective_status")).alias("own_swap"))
+    live_eff, own_swap = F.col("live"), F.col("own_swap")
     big = F.col("amount") >= _lit_money(max_single)
     frame = STRUCTURING_WINDOW_HOURS * MICROS_PER_HOUR
     bucket = bucket_hours * MICROS_PER_HOUR
@@ -192,7 +189,8 @@ def structuring_alerts(screened: DataFrame, bucket_hours: int = 96, min_total: D
         "_sum": F.when(live_eff, F.col("amount")).otherwise(0),
         "_big": F.when(live_eff & big, 1).otherwise(0),
     }
-    windowed = trailing_sums(sent, ["from_account_no"], "ts_us", frame, measures, bucket_us=bucket)
+    windowed = trailing_sums(sent, ["from_account_no"], "ts_us", frame, measures, bucket_us=bucket,
+                             maxima={"_max": F.when(live_eff, F.col("amount"))})
     txn_count = F.col("_cnt") + F.when(own_swap, 1).otherwise(0)
     total = F.col("_sum") + F.when(own_swap, F.col("amount")).otherwise(0)
     bigs = F.col("_big") + F.when(own_swap & big, 1).otherwise(0)
@@ -202,7 +200,6 @@ def structuring_alerts(screened: DataFrame, bucket_hours: int = 96, min_total: D
         total.cast("decimal(25,2)").alias("total_24h"),
         bigs.alias("_bigs"),
     )
-    judged = trailing_max(judged, ["from_account_no"], "ts_us", frame, F.when(live_eff, F.col("amount")), "_max")
     with_max = judged.filter(
         (F.col("txn_count") >= STRUCTURING_MIN_COUNT)
         & (F.col("total_24h") >= F.lit(min_total))
@@ -218,7 +215,7 @@ def structuring_alerts(screened: DataFrame, bucket_hours: int = 96, min_total: D
         F.col("from_account_no").alias("account_no"),
         "txn_count", "total_24h",
         largest.cast("decimal(15,2)").alias("max_single"),
-        F.col("transaction_timestamp").alias("alert_ts"),
+        F.timestamp_micros("ts_us").alias("alert_ts"),
     )
 
 
@@ -249,10 +246,11 @@ def velocity_alerts(screened: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _rapid_windows(touches: DataFrame, bucket_hours: int) -> DataFrame:
     """Two-hour inflow and outflow of each touched account at each touching transaction."""
-    in_eff = F.col("received") & (F.col("effective_status") == "COMPLETED")
-    out_eff = F.col("sent") & is_live("effective_status")
-    in_prov = F.col("received") & (F.col("provisional_status") == "COMPLETED")
-    out_prov = F.col("sent") & is_live("provisional_status")
+    touches = touches.select(
+        "transaction_id", "account_no", "amount", "ts_us", "received", "scored",
+        (F.col("received") & (F.col("effective_status") == "COMPLETED")).alias("in_eff"), (F.col("sent") & is_live("effective_status")).alias("out_eff"),
+        (F.col("received") & (F.col("provisional_status") == "COMPLETED")).alias("in_prov"), (F.col("sent") & is_live("provisional_status")).alias("out_prov"))
+    in_eff, out_eff, in_prov, out_prov = map(F.col, ("in_eff", "out_eff", "in_prov", "out_prov"))
     measures = {
         "_in": F.when(in_eff, F.col("amount")).otherwise(0),
         "_out": F.when(out_eff, F.col("amount")).otherwise(0),
@@ -279,36 +277,41 @@ def _rapid_filter(df: DataFrame, min_inflow: Decimal = RAPID_MIN_INFLOW) -> Data
     )
 
 
-def rapid_movement_alerts(touches: DataFrame, bucket_hours: int = 24, min_inflow: Decimal = RAPID_MIN_INFLOW) -> DataFrame:
+def _with_account_owner(judged: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The rows of the bank's own accounts, with the owner as ``account_customer_id``."""
+    return judged.join(accounts.select("account_no", F.col("customer_id").alias("account_customer_id")), "account_no")
+
+
+def rapid_movement_alerts(touches: DataFrame, accounts: DataFrame, bucket_hours: int = 168, min_inflow: Decimal = RAPID_MIN_INFLOW) -> DataFrame:
     """Receiving accounts that took 5 lakh+ and sent 80%+ of it out within two hours.
 
     Judged when a scored transfer arrives at the account.
     """
     judged = _rapid_windows(touches, bucket_hours).filter(F.col("received") & F.col("scored"))
-    return _rapid_filter(judged, min_inflow).select(
+    return _with_account_owner(_rapid_filter(judged, min_inflow), accounts).select(
         F.lit("RAPID_MOVEMENT").alias("alert_type"),
         F.lit("CRITICAL").alias("severity"),
         F.col("transaction_id").alias("trigger_txn_id"),
         F.lit(None).cast("bigint").alias("transaction_id"),
         F.col("account_customer_id").alias("customer_id"),
         "account_no", "inflow_2h", "outflow_2h", "ratio",
-        F.col("transaction_timestamp").alias("alert_ts"),
+        F.timestamp_micros("ts_us").alias("alert_ts"),
     )
 
 
-def rapid_movement_any_leg_alerts(touches: DataFrame, customers: DataFrame,
-                                  bucket_hours: int = 24) -> DataFrame:
+def rapid_movement_any_leg_alerts(touches: DataFrame, accounts: DataFrame, customers: DataFrame,
+                                  bucket_hours: int = 168) -> DataFrame:
     """The rapid-movement test judged at every transaction touching an account, either side."""
     known = customers.select(F.col("customer_id").alias("account_customer_id"),
                              F.col("customer_id").alias("owner_id"))
-    judged = _rapid_filter(_rapid_windows(touches, bucket_hours))
+    judged = _with_account_owner(_rapid_filter(_rapid_windows(touches, bucket_hours)), accounts)
     return judged.join(known, "account_customer_id", "left").select(
         F.lit("RAPID_MOVEMENT").alias("alert_type"),
         F.lit("CRITICAL").alias("severity"),
         F.col("transaction_id").alias("trigger_txn_id"),
         F.col("owner_id").alias("customer_id"),
         "account_no", "inflow_2h", "outflow_2h", "ratio",
-        F.col("transaction_timestamp").alias("alert_ts"),
+        F.timestamp_micros("ts_us").alias("alert_ts"),
     )
 
 
@@ -320,20 +323,23 @@ def dormant_alerts(touches: DataFrame, bucket_days: int = 7, carried: DataFrame
     the latest completed activity before the rows given, for callers that
     judge the feed slice by slice.
     """
-    completed = F.col("effective_status") == "COMPLETED"
-    with_prior = latest_prior(touches, ["account_no"], "ts_us", completed,
-                              bucket_us=bucket_days * MICROS_PER_DAY)
+    judged = F.coalesce(F.col("sent") & F.col("scored") & (F.col("amount") >= _lit_money(least)), F.lit(False))
+    completed = F.col("completed")
+    # Most rows only say when their account was active; details go along for the others.
+    activity = touches.select("account_no", "ts_us", (F.col("effective_status") == "COMPLETED").alias("completed"), judged.alias("judged"),
+                              *[F.when(judged, F.col(c)).alias(c) for c in ("transaction_id", "customer_id", "amount")])
+    with_prior = latest_prior(activity, ["account_no"], "ts_us", completed,
+                              bucket_us=bucket_days * MICROS_PER_DAY).filter("judged")
     if carried is not None:
         with_prior = with_prior.join(carried, "account_no", "left").withColumn(
             "prior_ts_us", F.greatest("prior_ts_us", "carried_ts_us")).drop("carried_ts_us")
     others_now = F.col("peer_flagged") - F.when(completed, 1).otherwise(0)
     last_us = F.when(others_now > 0, F.col("ts_us")).otherwise(F.col("prior_ts_us"))
     judged = (
-        with_prior.filter(F.col("sent") & F.col("scored") & (F.col("amount") >= _lit_money(least)))
-        .withColumn("last_activity", F.timestamp_micros(last_us))
+        with_prior.withColumn("last_activity", F.timestamp_micros(last_us))
         .filter(F.col("last_activity").isNotNull())
         .withColumn("days_dormant",
-                    F.datediff(F.to_date("transaction_timestamp"), F.to_date("last_activity")).cast("int"))
+                    F.datediff(F.to_date(F.timestamp_micros("ts_us")), F.to_date("last_activity")).cast("int"))
         .filter(F.col("days_dormant") >= DORMANT_MIN_DAYS)
     )
     return judged.select(
@@ -342,7 +348,7 @@ def dormant_alerts(touches: DataFrame, bucket_days: int = 7, carried: DataFrame
         F.col("transaction_id").alias("trigger_txn_id"),
         F.col("transaction_id"),
         "customer_id", "account_no", "amount", "last_activity", "days_dormant",
-        F.col("transaction_timestamp").alias("alert_ts"),
+        F.timestamp_micros("ts_us").alias("alert_ts"),
     )
 
 
@@ -462,7 +468,14 @@ class AmlRun:
         self.customers = customers
         self.profiles = profiles
         self.screened = screen_transactions(txns, accounts, customers, watchlist)
-        self.touches = account_touches(self.screened, accounts)
+        self.touches = account_touches(self.screened)
+
+    def stored(self) -> AmlRun:
+        """Checkpoint the screened feed, so that several rules can read it without screening it again."""
+        checkpoint_dir(self.screened.sparkSession)
+        self.screened = self.screened.checkpoint(eager=True)
+        self.touches = account_touches(self.screened)
+        return self
 
     def large(self) -> DataFrame:
         return large_transaction_alerts(self.screened)
@@ -474,10 +487,10 @@ class AmlRun:
         return velocity_alerts(self.screened, self.profiles)
 
     def rapid(self) -> DataFrame:
-        return rapid_movement_alerts(self.touches)
+        return rapid_movement_alerts(self.touches, self.accounts)
 
     def rapid_any_leg(self) -> DataFrame:
-        return rapid_movement_any_leg_alerts(self.touches, self.customers)
+        return rapid_movement_any_leg_alerts(self.touches, self.accounts, self.customers)
 
     def dormant(self) -> DataFrame:
         return dormant_alerts(self.touches)
@@ -529,7 +542,7 @@ def rules_over(spark, base_dir: str) -> AmlRun:
     """The rules over the tables of a folder."""
     from ...sources.tables import Bank
     bank = Bank(spark, base_dir)
-    return AmlRun(bank.transactions, bank.bank_account, bank.account_holder, bank.watchlist,
+    return AmlRun(bank.movements, bank.bank_account, bank.account_holder, bank.watchlist,
                   bank.behavior_profile)
 
 
@@ -574,8 +587,8 @@ def run_customer_risk_update(spark, base_dir: str) -> DataFrame:
 
 
 def run_alert_descriptions(spark, base_dir: str) -> DataFrame:
-    return rules_over(spark, base_dir).described_alerts()
+    return rules_over(spark, base_dir).stored().described_alerts()
 
 
 def run_alerts_of_transfer(spark, base_dir: str) -> DataFrame:
-    return rules_over(spark, base_dir).alerts_of_transfer()
+    return rules_over(spark, base_dir).stored().alerts_of_transfer()

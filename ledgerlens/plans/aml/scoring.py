@@ -10,9 +10,9 @@ Outputs, each written under one folder:
 * ``account_status``: accounts with suspensions applied;
 * ``customer_risk``: risk scores raised by structuring alerts.
 
-The screened feed (distinct transactions with owners and statuses) and the
-account touches are checkpointed once and read by every rule, which keeps
-each rule's plan small and the feed from being de-duplicated six times.
+The screened feed (distinct transactions with owners and statuses) is
+checkpointed once and read by every rule, which keeps each rule's plan small
+and the feed from being de-duplicated six times.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ...operators.tables import overwrite_table
 from ...session import checkpoint_dir, default_output
 from ...sources.tables import Bank
-from .rules import ALERT_COLUMNS, AmlRun, account_touches, customer_risk_updates
+from .rules import ALERT_COLUMNS, AmlRun, customer_risk_updates
 
 
 def score_and_write(run: AmlRun, out_dir: str) -> DataFrame:
@@ -43,9 +43,6 @@ def score_and_write(run: AmlRun, out_dir: str) -> DataFrame:
 def run_alert_scoring(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the whole feed, write all outputs and return the alert table."""
     b = Bank(spark, base_dir)
-    checkpoint_dir(spark)
-    run = AmlRun(b.transactions, b.bank_account, b.account_holder, b.watchlist, b.behavior_profile)
-    run.screened = run.screened.checkpoint(eager=True)
-    run.touches = account_touches(run.screened, b.bank_account).checkpoint(eager=True)
+    run = AmlRun(b.movements, b.bank_account, b.account_holder, b.watchlist, b.behavior_profile).stored()
     out_dir = out_dir or default_output(spark, "aml_scoring", base_dir)
     return score_and_write(run, out_dir)

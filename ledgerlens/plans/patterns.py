@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import MICROS_PER_HOUR, event_micros, is_live, name_key, round_half_up
 from ..operators.joins import asof_latest, band_join
 from ..operators.keys import dense_key
-from ..operators.windows import trailing_max, trailing_sums
+from ..operators.windows import trailing_sums
 from ..session import checkpoint_dir
 from ..sources.tables import Bank
 
@@ -35,9 +35,9 @@ def rolling_24h_account_stats(txns: DataFrame, bucket_hours: int = 96) -> DataFr
     bucket = bucket_hours * MICROS_PER_HOUR
     sums = trailing_sums(sent, ["from_account_no"], "ts_us", frame,
                          {"txn_count": F.when(live, 1).otherwise(0),
-                          "_sum": F.when(live, F.col("amount")).otherwise(0)}, bucket_us=bucket)
-    out = trailing_max(sums, ["from_account_no"], "ts_us", frame, F.when(live, F.col("amount")), "max_24h")
-    return out.select(
+                          "_sum": F.when(live, F.col("amount")).otherwise(0)}, bucket_us=bucket,
+                         maxima={"max_24h": F.when(live, F.col("amount"))})
+    return sums.select(
         "transaction_id", "from_account_no", F.col("txn_count").cast("bigint"),
         F.col("_sum").cast("decimal(25,2)").alias("total_24h"),
         F.col("max_24h").cast("decimal(15,2)"),

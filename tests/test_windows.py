@@ -48,6 +48,12 @@ def test_trailing_windows_match_sliding_frames(spark, bursty, batch_rows):
     assert got == want
 
 
+def test_maxima_beside_sums_match_sliding_frames(spark, bursty):
+    frame = 24 * MICROS_PER_HOUR
+    got = trailing_sums(bursty, ["acct"], "ts_us", frame, {"n": F.when(F.col("amount").isNotNull(), 1).otherwise(0)}, maxima={"m": F.col("amount")})
+    assert {r.id: (r.n, r.m) for r in got.collect()} == {r.id: (r.n, r.m) for r in _sliding_frames(bursty, frame).collect()}
+
+
 def test_latest_prior_matches_brute_force(spark, bursty):
     flag = F.col("amount") > 5000
     got = {r.id: (r.prior_ts_us, r.peer_flagged) for r in
