@@ -4,7 +4,7 @@ Documents and benchmark items are cut into overlapping passages and described by
 TF-IDF over the benchmark's words, with frequencies counted in all passages.  A
 randomised SVD gives a latent space: every task multiplies its part of the matrix with
 random vectors, and only the sums, one row per benchmark word, are brought together.
-The space is fitted on a sample of ``FITTED`` passages; all are searched.  Passages
+The space is fitted on all passages, and all are searched.  Passages
 near an item in that space are candidates.  An item of few or frequent words weighs
 so little that a passage can hold it and still lie far away; such passages are
 candidates too.  Longest common subsequences of words settle them; where an
@@ -31,7 +31,6 @@ WHOLE, PART = 0.85, 0.6  # share of an item's words found in order: enough alone
 ANSWER_SHARE = 0.8
 ITEMS_AT_ONCE = 5000
 USUAL = 1024  # terms whose weights are kept as a full matrix
-FITTED = 500_000  # passages, about, that the latent space is fitted on
 
 _LETTERS = byte_class((0, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
 _LETTERS[0x41:0x5B] = True
@@ -163,7 +162,7 @@ def words_met(term: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.nd
 
 
 def latent_basis(texts: DataFrame, terms: Terms, items: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inverse document frequencies, the leading right singular vectors of the fitted passages, and the most usual terms."""
+    """Inverse document frequencies, the leading right singular vectors of all passages, and the most usual terms."""
     spark = texts.sparkSession
     shared, n = spark.sparkContext.broadcast(terms), len(terms.words)
 
@@ -204,8 +203,7 @@ def latent_basis(texts: DataFrame, terms: Terms, items: tuple[np.ndarray, np.nda
         rows = np.frombuffer(b"".join(table["part"].to_pylist()), np.float32).reshape(-1, rank)
         return pa.table({"term": table["term"][:1], "part": pa.array([rows.sum(axis=0).tobytes()], pa.binary())})
 
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * min(1, FITTED / max(1, seen[-1]))))
-    summed = sample.select("text").mapInArrow(sketch, "term long, part binary").groupBy("term").applyInArrow(total_row, "term long, part binary").toArrow()
+    summed = texts.select("text").mapInArrow(sketch, "term long, part binary").groupBy("term").applyInArrow(total_row, "term long, part binary").toArrow()
     image = np.zeros((n, rank), np.float32)
     if len(summed):
         image[summed["term"].to_numpy()] = np.frombuffer(b"".join(summed["part"].to_pylist()), np.float32).reshape(-1, rank)

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -235,6 +236,20 @@ def test_widely_copied_items_and_items_of_frequent_words_are_found(spark):
     assert got == {(k, 1) for k in range(0, 1200, 3)} | {(k, 2) for k in range(0, 1200, 10)}
 
 
+def test_latent_space_is_fitted_on_every_passage(spark):
+    # Made-up documents of one word each, so that the exact sums over all passages are known.
+    words = ["aa", "bb", "cc"]
+    many = spark.range(1_200_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "aa").when(F.col("id") % 4 == 1, "bb").otherwise("cc").alias("text"))
+    hashes, first = decontaminate._hashes(pa.array(words))
+    terms = decontaminate.Terms(hashes)
+    got = decontaminate.latent_basis(many, terms, (hashes, first))[1]
+    held = {r.text: r["count"] + 1 for r in many.groupBy("text").count().collect()}
+    sums = np.zeros((3, 1))
+    sums[np.searchsorted(terms.words, hashes), 0] = [held[w] for w in words]
+    want = np.linalg.svd(sums * np.random.default_rng(1).standard_normal((3, 3)))[0]
+    assert np.allclose(np.abs(got.T @ want), np.eye(3), atol=2e-4)
+
+
 def test_common_subsequence():
     assert decontaminate.common_subsequence([1, 2, 3, 4, 2], [2, 9, 3, 2, 1]) == 3
     assert decontaminate.common_subsequence([], [1]) == 0
