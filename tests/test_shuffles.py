@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import MICROS_PER_HOUR, event_micros
 from ledgerlens.operators.windows import trailing_sums
+from ledgerlens.plans import ledger
 from ledgerlens.plans.aml import rules
 from ledgerlens.plans.casework import run_account_monthly_statement
 from ledgerlens.plans.reports import run_customer_360, run_customer_transactions_latest
@@ -54,3 +55,10 @@ def test_one_customers_picture_needs_no_shuffle_of_the_feed(spark, sf0001):
 
 def test_statements_are_summed_from_their_lines(spark, sf0001, tmp_path):
     assert not [s for s in shuffles(run_account_monthly_statement(spark, sf0001, str(tmp_path))) if "transaction_id" in s]
+
+
+def test_replays_read_the_stored_events_in_place(spark, sf0001, monkeypatch):
+    found, replay = [], ledger._replay
+    monkeypatch.setattr(ledger, "_replay", lambda *args: found.append(shuffles(out := replay(*args))) or out)
+    assert ledger.run_sequential_balance_replay(spark, sf0001).count()
+    assert len(found) > 2 and not [s for some in found for s in some if "account_no" in s]
