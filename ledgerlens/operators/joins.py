@@ -34,6 +34,17 @@ def asof_latest(
     return left.join(intervals, on=cond, how=how).drop("_asof_until")
 
 
+def spread_join(left: DataFrame, right: DataFrame, key: str, row_id: str, how: str = "inner", ways: int = 4) -> DataFrame:
+    """Join on ``key`` when a single key may hold a large share of ``left``.
+
+    Each key's rows go to ``ways`` tasks, dealt out by ``row_id``.  ``right`` has few rows
+    per key and sends a copy of them to each of these tasks.
+    """
+    dealt = left.withColumn("_way", F.pmod(F.xxhash64(row_id), F.lit(ways)))
+    copies = right.withColumn("_way", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ways - 1).cast("long"))))
+    return dealt.join(copies, [key, "_way"], how).drop("_way")
+
+
 def band_join(
     left: DataFrame,
     right: DataFrame,
