@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import MICROS_PER_HOUR, event_micros
 from ledgerlens.operators.windows import trailing_sums
-from ledgerlens.plans import ledger
+from ledgerlens.plans import ledger, warehouse
 from ledgerlens.plans.aml import rules
 from ledgerlens.plans.casework import run_account_monthly_statement
 from ledgerlens.plans.reports import run_customer_360, run_customer_transactions_latest
@@ -62,3 +62,15 @@ def test_replays_read_the_stored_events_in_place(spark, sf0001, monkeypatch):
     monkeypatch.setattr(ledger, "_replay", lambda *args: found.append(shuffles(out := replay(*args))) or out)
     assert ledger.run_sequential_balance_replay(spark, sf0001).count()
     assert len(found) > 2 and not [s for some in found for s in some if "account_no" in s]
+
+
+def test_busy_accounts_are_spread_over_tasks_in_the_warehouse(spark, sf0001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        built = warehouse.build_warehouse(Bank(spark, sf0001))
+        dealt = shuffles(built.fact_transaction) + shuffles(built.agg_customer_monthly) + shuffles(warehouse.layering_episodes(built.fact_transaction, built.dim_customer))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    sides = [s for s in dealt if re.match(r"Exchange hashpartitioning\((from|to)_(account_no|customer_sk)#\w+, ", s)]
+    assert sides and all("_way" in s for s in sides)
