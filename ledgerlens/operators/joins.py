@@ -40,7 +40,20 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, row_id: str, how: s
     Each key's rows go to ``ways`` tasks, dealt out by ``row_id``.  ``right`` has few rows
     per key and sends a copy of them to each of these tasks.
     """
-    dealt = left.withColumn("_way", F.pmod(F.xxhash64(row_id), F.lit(ways)))
+    return join_dealt(left.withColumn("_way", F.pmod(F.xxhash64(row_id), F.lit(ways))), right, key, how, ways)
+
+
+def deal_distinct(df: DataFrame, key: str, row_id: str, ways: int = 4) -> DataFrame:
+    """The distinct rows, dealt out as ``join_dealt`` needs them, so that both take one shuffle.
+
+    Rows without a key find nothing in a join and are dealt out by ``row_id`` alone.
+    """
+    way = F.pmod(F.xxhash64(row_id), F.when(F.col(key).isNull(), 2**31).otherwise(ways))
+    return df.withColumn("_way", way).repartition(key, "_way").distinct()
+
+
+def join_dealt(dealt: DataFrame, right: DataFrame, key: str, how: str = "inner", ways: int = 4) -> DataFrame:
+    """Join rows that carry their ``_way`` to ``right``, of which every way gets a copy."""
     copies = right.withColumn("_way", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ways - 1).cast("long"))))
     return dealt.join(copies, [key, "_way"], how).drop("_way")
 

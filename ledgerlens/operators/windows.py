@@ -40,6 +40,15 @@ def _bucketed(df: DataFrame, ts_us: str, frame_us: int, bucket_us: int) -> DataF
                          .otherwise(F.array(F.col("_wb_home")))))
 
 
+def deal_by_time(df: DataFrame, keys: list[str], ts_us: str, frame_us: int, bucket_us: int) -> DataFrame:
+    """Deal the rows out by key and time bucket (``_wb``), with one frame of context before each bucket.
+
+    Rows that are not context have ``_wb`` equal to ``_wb_home``.
+    """
+    # Without this, rows that a join has left together by key alone would stay so, a busy key in one task.
+    return _bucketed(df, ts_us, frame_us, bucket_us).repartition(*keys, "_wb")
+
+
 def trailing_sums(
     df: DataFrame,
     keys: list[str],
@@ -58,8 +67,7 @@ def trailing_sums(
     bucket by bucket, so they need no shuffle of their own.
     """
     bucket_us = bucket_us or 4 * frame_us
-    # Without this, rows that a join has left together by key alone would stay so, a busy key in one task.
-    staged = _bucketed(df, ts_us, frame_us, bucket_us).repartition(*keys, "_wb")
+    staged = deal_by_time(df, keys, ts_us, frame_us, bucket_us)
     order = Window.partitionBy(*keys, "_wb").orderBy(F.col(ts_us))
     upto = order.rangeBetween(Window.unboundedPreceding, 0)
     before = order.rangeBetween(Window.unboundedPreceding, -(frame_us + 1))
