@@ -73,7 +73,7 @@ class FeedStore(BatchTable):
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of ``batch`` not seen in earlier batches; return them."""
         rows = distinct_transactions(batch.select(*self.fields))
-        days = rows.select(self.day.alias("day")).distinct()
+        days = batch.select(self.day.alias("day")).distinct()
         seen = self.read(batch_id).join(days, "day", "left_semi").select("transaction_id")
         self.write(rows.join(seen, "transaction_id", "left_anti"), batch_id)
         return self._stored("recent").filter(F.col("batch_id") == batch_id)
