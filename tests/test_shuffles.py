@@ -90,3 +90,8 @@ def test_busy_accounts_are_spread_over_tasks_in_the_warehouse(spark, sf0001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     sides = [s for s in dealt if re.match(r"Exchange hashpartitioning\((from|to)_(account_no|customer_sk)#\w+, ", s)]
     assert sides and all("_way" in s for s in sides)
+
+
+def test_monthly_sums_take_one_shuffle_by_payee_whose_partitions_stay_small(spark, sf0001):
+    dealt = [s for s in shuffles(warehouse.build_warehouse(Bank(spark, sf0001)).agg_customer_monthly) if re.search(r"year_month#\w+, .*to_account_no", s)]
+    assert len(dealt) == 1 and "REPARTITION_BY_NUM" in dealt[0]
